@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salecast.operators import cleaning, dimensions, panel
+from salecast.operators import cleaning, dimensions, features, forecast, holidays, panel
 from salecast.plans.retail import RetailData
 from salecast.sources.tables import RetailTables
 
@@ -150,3 +150,134 @@ def panel_group_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def panel_size_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows, sold rows and units per month."""
     return panel.panel_size_by_month(RetailData(spark, base_dir).panel)
+
+
+# -- forecast month and combined frame --------------------------------------
+
+def latest_panel_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pair's last panel month with its price columns."""
+    return RetailData(spark, base_dir).latest
+
+
+def forecast_pair_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested forecast pairs with merged shop ids and collapse ranks."""
+    return forecast.forecast_pair_keys(RetailTables(spark, base_dir).forecast_pairs)
+
+
+def carry_forward_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested pairs with the prices of their latest panel row."""
+    return RetailData(spark, base_dir).carried
+
+
+def forecast_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast-month rows in the panel's shape."""
+    return RetailData(spark, base_dir).forecast_rows
+
+
+def combined_monthly_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History and forecast months with each shop's city."""
+    return RetailData(spark, base_dir).combined
+
+
+def forecast_pair_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested pairs per history class."""
+    data = RetailData(spark, base_dir)
+    return forecast.forecast_pair_coverage(data.pair_keys, data.clean_remapped)
+
+
+# -- features ----------------------------------------------------------------
+
+def _keyed(frame: DataFrame, columns) -> DataFrame:
+    return frame.select("shop_id", "item_id", "date_block_num", *columns)
+
+
+def revenues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue proxies of every frame row."""
+    return _keyed(RetailData(spark, base_dir).revenue_frame, list(features.REVENUES))
+
+
+def revenue_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean revenue of each row's pair, shop, item and category."""
+    data = RetailData(spark, base_dir)
+    means = features.revenue_means(data.revenue_frame)
+    return _keyed(means, [f"{r}_avg" for r in features.REVENUES])
+
+
+def revenue_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative deviation of each revenue proxy from its group mean."""
+    return _keyed(RetailData(spark, base_dir).revenue_deltas(), features.DELTA_COLUMNS)
+
+
+def leak_free_revenue_deltas(spark: SparkSession, base_dir: str, fit_before: int = 33) -> DataFrame:
+    """Revenue deltas whose means only use months before ``fit_before``."""
+    return _keyed(RetailData(spark, base_dir).revenue_deltas(fit_before), features.DELTA_COLUMNS)
+
+
+def _interval(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    return frame.select("shop_id", "item_id", "date_block_num",
+                        features.recency_intervals(frame)[name].alias(name))
+
+
+def pair_first_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months since the pair first appeared in the frame."""
+    return _interval(spark, base_dir, "shop_item_first_sale")
+
+
+def item_first_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months since the item first appeared in the frame."""
+    return _interval(spark, base_dir, "item_first_sale")
+
+
+def pair_last_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months since the pair's latest earlier sale."""
+    return _interval(spark, base_dir, "shop_item_last_sale")
+
+
+def item_last_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months since the item's latest earlier sale in any shop."""
+    return _interval(spark, base_dir, "item_last_sale")
+
+
+def count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row lags of the pair's clipped monthly unit sum."""
+    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    lags = features.row_lags(["item_cnt_M_sum"])
+    return frame.select("shop_id", "item_id", "date_block_num",
+                        *[e.alias(n) for n, e in lags.items()])
+
+
+def calendar_count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar lags of the pair's clipped monthly unit sum."""
+    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    lags = features.calendar_lags(["item_cnt_M_sum"])
+    return frame.select("shop_id", "item_id", "date_block_num",
+                        *[e.alias(n) for n, e in lags.items()])
+
+
+def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar attributes of every month index of the frame."""
+    return features.calendar_features(RetailData(spark, base_dir).combined)
+
+
+def feature_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 37-column monthly feature base."""
+    return RetailData(spark, base_dir).feature_base
+
+
+def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys, 204 model features and the label."""
+    return RetailData(spark, base_dir).model_table
+
+
+# -- holidays ------------------------------------------------------------------
+
+def holiday_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per holiday date and tag."""
+    return holidays.holiday_calendar(RetailTables(spark, base_dir).holidays)
+
+
+def holiday_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct holiday days per month index and tag."""
+    return holidays.holiday_features(
+        holidays.holiday_calendar(RetailTables(spark, base_dir).holidays))

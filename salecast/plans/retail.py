@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from salecast.operators import cleaning, dimensions, panel
+from salecast.operators import cleaning, dimensions, features, forecast, panel
 from salecast.sources.tables import RetailTables
 
 
@@ -93,3 +93,42 @@ class RetailData:
     def panel_stats(self) -> DataFrame:
         return panel.panel_group_stats(self.panel, self.shop_stats, self.item_stats,
                                        self.category_stats)
+
+    # -- forecast month and combined frame --------------------------------
+    @cached_property
+    def pair_keys(self) -> DataFrame:
+        return forecast.forecast_pair_keys(self.tables.forecast_pairs)
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        return forecast.latest_panel_row(self.panel_stats)
+
+    @cached_property
+    def carried(self) -> DataFrame:
+        return forecast.carry_forward_prices(self.pair_keys, self.latest)
+
+    @cached_property
+    def forecast_rows(self) -> DataFrame:
+        return forecast.forecast_frame(self.carried, self.item_labels)
+
+    @cached_property
+    def combined(self) -> DataFrame:
+        """History months and the forecast month with each shop's city."""
+        return forecast.combined_monthly_frame(self.panel_stats, self.forecast_rows,
+                                               self.shop_cities)
+
+    # -- features ---------------------------------------------------------
+    @cached_property
+    def revenue_frame(self) -> DataFrame:
+        return features.revenues(features.partition_by_item(self.combined))
+
+    def revenue_deltas(self, fit_before: int | None = None) -> DataFrame:
+        return features.revenue_deltas(features.revenue_means(self.revenue_frame, fit_before))
+
+    @cached_property
+    def feature_base(self) -> DataFrame:
+        return features.feature_base(self.combined)
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        return features.model_table(self.feature_base)
