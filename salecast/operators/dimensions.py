@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salecast.functions import categories as cat
 from salecast.functions import shops
+from salecast.operators.cleaning import CLEAN_CTES
 
 
 def shop_city(shops_raw: DataFrame) -> DataFrame:
@@ -259,3 +260,19 @@ SELECT a.sid AS shop_a, b.sid AS shop_b, a.en_sname AS name_a, b.en_sname AS nam
 FROM k a JOIN k b ON starts_with(b.key, a.key)
 WHERE a.key IS NOT NULL AND length(a.key) > 0 AND b.key IS NOT NULL AND length(b.key) > 0
   AND (length(a.key) < length(b.key) OR (a.key = b.key AND a.sid < b.sid))"""
+
+ENRICHED_SALES_CTE = """
+enriched_sales AS (
+  SELECT c.sale_date, c.date_block_num,
+         CASE c.shop_id WHEN 57 THEN 0 WHEN 58 THEN 1 WHEN 11 THEN 10 WHEN 40 THEN 39
+                        ELSE c.shop_id END AS shop_id,
+         c.item_id, c.item_price, c.item_cnt_day, c.received_at,
+         il.item_name, il.category_id, il.category, sc.shop_name, sc.city
+  FROM clean_rows c
+  LEFT JOIN item_labels il ON c.item_id = il.item_id
+  LEFT JOIN shop_cities sc ON c.shop_id = sc.shop_id)"""
+
+ENRICHED_SALES_CTES = (CLEAN_CTES + "," + CATEGORY_CTES + "," + ITEM_LABEL_CTE + ","
+                       + SHOP_CITY_CTE + "," + ENRICHED_SALES_CTE)
+
+ENRICH_SALES_SQL = "WITH " + ENRICHED_SALES_CTES + "\nSELECT * FROM enriched_sales"

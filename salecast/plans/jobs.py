@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salecast.operators import cleaning, dimensions, features, forecast, holidays, panel
+from salecast.operators import (
+    cleaning, dimensions, features, forecast, holidays, panel, profiling,
+)
 from salecast.plans.retail import RetailData
 from salecast.sources.tables import RetailTables
 
@@ -281,3 +283,95 @@ def holiday_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct holiday days per month index and tag."""
     return holidays.holiday_features(
         holidays.holiday_calendar(RetailTables(spark, base_dir).holidays))
+
+
+# -- profiling -----------------------------------------------------------------
+
+def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the feed problems the cleaning rules address."""
+    return profiling.anomaly_counts(RetailTables(spark, base_dir).sales)
+
+
+def sales_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-month validation report of the sales feed."""
+    t = RetailTables(spark, base_dir)
+    return profiling.sales_quality_report(t.sales, t.shops, t.items)
+
+
+def orphan_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines naming unknown shops or items, per unknown id."""
+    t = RetailTables(spark, base_dir)
+    return profiling.orphan_sales(t.sales, t.shops, t.items)
+
+
+def duplicate_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identical sales lines and their number of copies."""
+    return profiling.duplicate_sales_rows(RetailTables(spark, base_dir).sales)
+
+
+def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot figures of returns, sales and prices."""
+    return profiling.box_stats(RetailTables(spark, base_dir).sales)
+
+
+def price_histogram(spark: SparkSession, base_dir: str, condition=None) -> DataFrame:
+    """Ten-bin histogram of the prices of a slice of lines (default: oversized)."""
+    return profiling.price_histogram(RetailTables(spark, base_dir).sales, condition)
+
+
+def price_history(spark: SparkSession, base_dir: str, item_id: int = 1,
+                  month: int = 4) -> DataFrame:
+    """Prices one item sold at per day of one month."""
+    typed, _ = cleaning.split_by_date(RetailTables(spark, base_dir).sales)
+    return profiling.price_history(typed, item_id, month)
+
+
+def pair_sales_series(spark: SparkSession, base_dir: str, shop_id: int = 31,
+                      item_id: int = 1) -> DataFrame:
+    """One pair's clipped monthly unit sums."""
+    return profiling.pair_sales_series(RetailData(spark, base_dir).panel, shop_id, item_id)
+
+
+def shop_revenue_trend(spark: SparkSession, base_dir: str, shops=(2, 10, 25)) -> DataFrame:
+    """Monthly shop revenue deltas of chosen shops."""
+    deltas = RetailData(spark, base_dir).revenue_deltas()
+    return profiling.shop_revenue_trend(deltas, shops)
+
+
+def category_revenue_trend(spark: SparkSession, base_dir: str,
+                           labels=("movie", "games", "gifts")) -> DataFrame:
+    """Monthly category revenue deltas of chosen labels."""
+    deltas = RetailData(spark, base_dir).revenue_deltas()
+    return profiling.category_revenue_trend(deltas, labels)
+
+
+def approx_active_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate active shops and items per month."""
+    return profiling.approx_active_counts(RetailData(spark, base_dir).clean_remapped)
+
+
+def approx_item_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate daily-count percentiles per item and month."""
+    return profiling.approx_item_percentiles(RetailData(spark, base_dir).clean)
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that arrived after their month ended, per month."""
+    return profiling.late_arrivals(RetailTables(spark, base_dir).sales)
+
+
+def shop_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First, last and active months per shop id as sent."""
+    return profiling.shop_activity(RetailTables(spark, base_dir).sales)
+
+
+def city_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and shops per city and month."""
+    return profiling.city_month_sales(RetailData(spark, base_dir).enriched)
+
+
+def sample_panel_rows(spark: SparkSession, base_dir: str, n: int = 10,
+                      seed: int = 0) -> DataFrame:
+    """A reproducible random sample of n panel rows."""
+    return profiling.sample_rows(RetailData(spark, base_dir).panel,
+                                 ["shop_id", "item_id", "date_block_num"], n, seed)
