@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salecast.operators import (
     cleaning, dimensions, features, forecast, holidays, panel, profiling,
 )
+from salecast.plans import incremental
 from salecast.plans.retail import RetailData
-from salecast.sources.tables import RetailTables
+from salecast.sources import store
+from salecast.sources.tables import RetailTables, read_stream
+from salecast.streaming import ingest as stream_ingest
+from salecast.streaming import monthly as stream_monthly
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -375,3 +379,46 @@ def sample_panel_rows(spark: SparkSession, base_dir: str, n: int = 10,
     """A reproducible random sample of n panel rows."""
     return profiling.sample_rows(RetailData(spark, base_dir).panel,
                                  ["shop_id", "item_id", "date_block_num"], n, seed)
+
+
+# -- stored tables, streams and incremental upkeep ------------------------------
+
+def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed sales table written with a quarantine of malformed-date rows."""
+    root = store.job_dir(spark, "ingest_sales", base_dir)
+    typed, quarantine = cleaning.split_by_date(RetailTables(spark, base_dir).sales)
+    store.write_parquet(typed, f"{root}/typed")
+    store.write_parquet(quarantine, f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/typed").select(*cleaning.TYPED_COLUMNS)
+
+
+def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed table a restartable streaming ingest of the feed writes."""
+    root = store.job_dir(spark, "stream_ingest_sales", base_dir)
+    source = read_stream(spark, base_dir, "sales_daily")
+    query = stream_ingest.start_ingest(source, f"{root}/typed", f"{root}/quarantine",
+                                       f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream_ingest.read_typed(spark, f"{root}/typed")
+
+
+def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly totals maintained by a restartable streaming query over the feed."""
+    root = store.job_dir(spark, "streaming_monthly_sales", base_dir)
+    source = read_stream(spark, base_dir, "sales_daily")
+    query = stream_monthly.start_monthly(source, f"{root}/lines", f"{root}/quarantine",
+                                         f"{root}/monthly", f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream_monthly.read_result(spark, f"{root}/monthly")
+
+
+# Moment up to which the stored panel is first built when none exists yet.
+DEFAULT_PANEL_BUILT_THROUGH = "2015-10-01T00:00:00+00:00"
+
+
+def incremental_panel_update(spark: SparkSession, base_dir: str,
+                             built_through: str = DEFAULT_PANEL_BUILT_THROUGH) -> DataFrame:
+    """The stored monthly panel after applying lines received after ``built_through``."""
+    root = store.job_dir(spark, "incremental_panel_update", base_dir, built_through)
+    return incremental.update_panel(spark, RetailTables(spark, base_dir).frames(), root,
+                                    built_through)

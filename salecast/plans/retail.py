@@ -15,16 +15,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salecast.operators import cleaning, dimensions, features, forecast, panel
-from salecast.sources.tables import RetailTables
+from salecast.sources.tables import FrameTables, RetailTables
 
 
 class RetailData:
     """Stages of the monthly forecasting flow over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None = None,
+                 tables: FrameTables | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.tables = RetailTables(spark, base_dir)
+        self.tables = tables if tables is not None else RetailTables(spark, base_dir).frames()
 
     # -- cleaning ---------------------------------------------------------
     @cached_property

@@ -55,3 +55,18 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         root = fallback
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for tables a job stores (typed feeds, panels, models).
+
+    ``spark.checkpoint.dir`` when the cluster names one, else a folder inside
+    the session's warehouse directory, which is also where managed tables live.
+    """
+    root = (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+            or spark.conf.get(CHECKPOINT_CONF, None))
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/salecast_work"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd_checkpoints")
+    return root.rstrip("/")

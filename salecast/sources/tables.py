@@ -30,6 +30,39 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(base_dir, name))
 
 
+def read_stream(spark: SparkSession, base_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its files, with its declared schema.
+
+    A table stored as one file is read through its folder with a file-name
+    filter; a table stored as a folder is read as files land in it.
+    """
+    reader = spark.readStream.schema(schemas.BY_TABLE[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(base_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return (reader.option("pathGlobFilter", os.path.basename(path))
+                .parquet(os.path.dirname(path)))
+    return reader.parquet(path)
+
+
+@dataclass(frozen=True)
+class FrameTables:
+    """The six input tables as given DataFrames (for derived or filtered inputs)."""
+
+    sales: DataFrame
+    shops: DataFrame
+    categories: DataFrame
+    items: DataFrame
+    forecast_pairs: DataFrame
+    holidays: DataFrame
+
+    def with_sales(self, sales: DataFrame) -> "FrameTables":
+        return FrameTables(sales, self.shops, self.categories, self.items,
+                           self.forecast_pairs, self.holidays)
+
+
 @dataclass(frozen=True)
 class RetailTables:
     """The six input tables of one data set, read lazily from a folder."""
@@ -63,3 +96,7 @@ class RetailTables:
     @property
     def holidays(self) -> DataFrame:
         return self._read("holidays")
+
+    def frames(self) -> FrameTables:
+        return FrameTables(self.sales, self.shops, self.categories, self.items,
+                           self.forecast_pairs, self.holidays)
