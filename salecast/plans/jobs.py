@@ -2,19 +2,21 @@
 
 ``base_dir`` is a folder holding the retail tables (see
 :mod:`salecast.sources.tables`).  Each job reads the whole tables and returns
-a lazy DataFrame; nothing is collected.
+a lazy DataFrame of the result.  Jobs that store tables (ingest, streams,
+incremental upkeep, models) write under :func:`salecast.session.work_root`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salecast.operators import (
     cleaning, dimensions, features, forecast, holidays, panel, profiling,
 )
-from salecast.plans import incremental
+from salecast.plans import ensemble, incremental, modeling, tuning
 from salecast.plans.retail import RetailData
-from salecast.sources import store
+from salecast.sources import schemas, store
 from salecast.sources.tables import RetailTables, read_stream
 from salecast.streaming import ingest as stream_ingest
 from salecast.streaming import monthly as stream_monthly
@@ -422,3 +424,105 @@ def incremental_panel_update(spark: SparkSession, base_dir: str,
     root = store.job_dir(spark, "incremental_panel_update", base_dir, built_through)
     return incremental.update_panel(spark, RetailTables(spark, base_dir).frames(), root,
                                     built_through)
+
+
+# -- models ----------------------------------------------------------------------
+# The registered model jobs run MLlib boosting with a reduced round budget so a
+# whole run fits in minutes; the library functions in ``modeling``, ``tuning``
+# and ``ensemble`` default to the full reference settings.
+
+QUICK_SETTINGS = modeling.GbtSettings(rounds=20)
+QUICK_GRID = {**tuning.REFERENCE_GRID, "rounds": (1, 5, 10, 20)}
+QUICK_SAMPLED_ROUNDS = (1, 11)
+MODEL_TABLE_VERSION = "1"
+
+
+def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table, written once per input before any training reads it."""
+    path = store.job_dir(spark, "model_table", base_dir, MODEL_TABLE_VERSION) + "/table"
+    stored = store.read_parquet_or_none(spark, path)
+    if stored is None:
+        store.write_parquet(RetailData(spark, base_dir).model_table, path)
+        stored = spark.read.parquet(path)
+    return stored
+
+
+def _assembled(spark: SparkSession, base_dir: str) -> modeling.Assembled:
+    return modeling.assemble(stored_model_table(spark, base_dir))
+
+
+def expanding_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twelve nested training sets, cutoffs 22 to 33."""
+    return modeling.expanding_splits(RetailData(spark, base_dir).model_table)
+
+
+def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train / validation / forecast tag of every model row."""
+    return modeling.holdout_split(RetailData(spark, base_dir).model_table)
+
+
+def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer indices of category and city learned from months 0-32."""
+    return modeling.encode_features(RetailData(spark, base_dir).model_table)
+
+
+def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDATION_MONTH,
+              settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+    """Fit one model on months before ``cutoff``; one summary row, model stored."""
+    assembled = _assembled(spark, base_dir)
+    train = assembled.months_before(cutoff)
+    model = modeling.fit(assembled, train, settings)
+    root = store.job_dir(spark, "train_gbt", base_dir, cutoff, settings)
+    model.write().overwrite().save(f"{root}/model")
+    row = (cutoff, settings.rounds, settings.learning_rate, settings.depth,
+           settings.l2_leaf_reg, train.count(), modeling.rmse(model.transform(train)),
+           modeling.rmse(model.transform(assembled.month(modeling.VALIDATION_MONTH))))
+    return spark.createDataFrame([row], (
+        "cutoff int, rounds int, learning_rate double, depth int, l2_leaf_reg double, "
+        "train_rows bigint, train_rmse double, validation_rmse double"))
+
+
+def predict_sales(spark: SparkSession, base_dir: str,
+                  settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+    """Fit on months 0-32 and predict every validation and forecast row."""
+    assembled = _assembled(spark, base_dir)
+    model = modeling.fit(assembled, assembled.months_before(modeling.VALIDATION_MONTH), settings)
+    rows = assembled.frame.where(F.col("date_block_num") >= modeling.VALIDATION_MONTH)
+    return modeling.predict(model, rows)
+
+
+def ensemble_backtest(spark: SparkSession, base_dir: str,
+                      settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+    """One model per cutoff 22-33 with its validation RMSE; forecasts stored."""
+    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    return ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
+
+
+def forecast_submission(spark: SparkSession, base_dir: str,
+                        settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+    """Raw tables to the averaged next-month submission, written as CSV.
+
+    Writes the quarantine of malformed-date lines and the model table, fits (or
+    reuses) the twelve cutoff models, records their scores, and writes
+    ``ID,item_cnt_month`` with a header.  A rerun after a stop reuses every
+    finished model.
+    """
+    data = RetailData(spark, base_dir)
+    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    store.write_parquet(data.quarantine, f"{root}/quarantine")
+    ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
+    sub = ensemble.submission(data.pair_keys, ensemble.averaged_forecast(spark, root))
+    ensemble.write_submission(sub, f"{root}/submission")
+    return (spark.read.schema(schemas.SUBMISSION).option("header", True)
+            .csv(f"{root}/submission"))
+
+
+def grid_search(spark: SparkSession, base_dir: str, grid: dict = QUICK_GRID) -> DataFrame:
+    """Cross-validated grid search; the best setting refitted and held out."""
+    return tuning.grid_search(spark, _assembled(spark, base_dir), grid)
+
+
+def sampled_search(spark: SparkSession, base_dir: str, trials: int = tuning.TRIALS,
+                   rounds_choices=QUICK_SAMPLED_ROUNDS) -> DataFrame:
+    """Seeded sampled search over boosted-tree settings."""
+    return tuning.sampled_search(spark, _assembled(spark, base_dir), trials, rounds_choices)
