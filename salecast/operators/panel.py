@@ -40,6 +40,32 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines")))
 
 
+def line_histogram(clean: DataFrame) -> DataFrame:
+    """Clean lines collapsed to (shop, item, month, count value) buckets.
+
+    Each bucket carries its number of lines and the sum and count of their
+    non-null prices.  Every monthly aggregate of the panel flow (pair sums and
+    the shop, item and category statistics) derives from this one map-side
+    combined pass over the fact table.
+    """
+    return clean.groupBy(*KEYS, "item_cnt_day").agg(
+        F.count(F.lit(1)).alias("_w"),
+        F.sum("item_price").alias("_price_sum"),
+        F.count("item_price").alias("_price_n"))
+
+
+def monthly_sales_from_histogram(hist: DataFrame) -> DataFrame:
+    """:func:`monthly_sales` computed from :func:`line_histogram` buckets."""
+    agg = hist.groupBy(*KEYS).agg(
+        F.sum(F.col("item_cnt_day") * F.col("_w")).alias("item_cnt_M_sum"),
+        F.sum("_w").alias("lines"),
+        F.sum("_price_sum").alias("_ps"), F.sum("_price_n").alias("_pn"))
+    return agg.select(*KEYS, "item_cnt_M_sum",
+                      (F.col("item_cnt_M_sum") / F.col("lines")).alias("item_cnt_M_avg"),
+                      F.try_divide(F.col("_ps"), F.col("_pn")).alias("item_price_M_avg"),
+                      "lines")
+
+
 def active_keys(clean: DataFrame) -> DataFrame:
     """Distinct active shops and items per month and the grid size they imply."""
     return (clean.groupBy("date_block_num").agg(
@@ -115,21 +141,27 @@ def group_month_stats(daily: DataFrame, key: str) -> DataFrame:
     """Monthly statistics of daily lines per ``key``: sum, mean, percentiles, price.
 
     Columns are ``{key}_item_cnt_M_sum``, ``_avg``, ``_10``, ``_25``, ``_75``,
-    ``_90`` and ``{key}_item_price_M_avg``.  Lines are first collapsed to
-    (month, key, count value) buckets carrying the row count and price sums;
-    every statistic is derived from those buckets in one more pass.
+    ``_90`` and ``{key}_item_price_M_avg``.
+    """
+    return group_month_stats_from_histogram(line_histogram(daily), key)
+
+
+def group_month_stats_from_histogram(hist: DataFrame, key: str) -> DataFrame:
+    """:func:`group_month_stats` from :func:`line_histogram` buckets.
+
+    Buckets are merged to (month, key, count value), then every statistic is
+    derived in one more pass; no group's lines are ever gathered.
     """
     p = f"{key}_item_cnt_M"
-    hist = (daily.groupBy("date_block_num", key, "item_cnt_day").agg(
-        F.count(F.lit(1)).alias("_w"),
-        F.sum("item_price").alias("_price_sum"),
-        F.count("item_price").alias("_price_n")))
+    merged = hist.groupBy("date_block_num", key, "item_cnt_day").agg(
+        F.sum("_w").alias("_w"), F.sum("_price_sum").alias("_price_sum"),
+        F.sum("_price_n").alias("_price_n"))
     extra = [F.sum(F.col("item_cnt_day") * F.col("_w")).alias("_sum"),
              F.sum("_w").alias("_n"),
              F.sum("_price_sum").alias("_ps"),
              F.sum("_price_n").alias("_pn")]
     out = stats.percentiles_from_histogram(
-        hist, ["date_block_num", key], "item_cnt_day", "_w",
+        merged, ["date_block_num", key], "item_cnt_day", "_w",
         {f"{p}_{k}": q for k, q in GROUP_QUANTILES.items()}, extra_aggs=extra)
     return out.select(
         "date_block_num", key,

@@ -122,7 +122,7 @@ def monthly_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly unit totals, mean units and mean price per sold pair-month."""
-    return panel.monthly_sales(RetailData(spark, base_dir).clean_remapped)
+    return RetailData(spark, base_dir).monthly
 
 
 def monthly_panel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,10 +62,20 @@ class RetailData:
                                        self.tables.categories)
 
     # -- monthly panel ----------------------------------------------------
+    @cached_property
+    def line_histogram(self) -> DataFrame:
+        """Clean remapped lines collapsed to pair-month count buckets (persisted).
+
+        The single pass over the fact table that the monthly sums and the three
+        group statistics all derive from.
+        """
+        return panel.line_histogram(self.clean_remapped).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def monthly(self) -> DataFrame:
         """Pair-month sums of the clean remapped lines (persisted)."""
-        return panel.monthly_sales(self.clean_remapped).persist(StorageLevel.MEMORY_AND_DISK)
+        return (panel.monthly_sales_from_histogram(self.line_histogram)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -77,18 +87,18 @@ class RetailData:
 
     @cached_property
     def shop_stats(self) -> DataFrame:
-        return panel.group_month_stats(self.clean_remapped, "shop_id")
+        return panel.group_month_stats_from_histogram(self.line_histogram, "shop_id")
 
     @cached_property
     def item_stats(self) -> DataFrame:
-        return panel.group_month_stats(self.clean_remapped, "item_id")
+        return panel.group_month_stats_from_histogram(self.line_histogram, "item_id")
 
     @cached_property
     def category_stats(self) -> DataFrame:
-        labelled = (self.clean_remapped
+        labelled = (self.line_histogram
                     .join(self.item_labels.select("item_id", "category"), "item_id", "left")
                     .where("category IS NOT NULL"))
-        return panel.group_month_stats(labelled, "category")
+        return panel.group_month_stats_from_histogram(labelled, "category")
 
     @cached_property
     def panel_stats(self) -> DataFrame:
