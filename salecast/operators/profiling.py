@@ -259,6 +259,11 @@ def city_month_sales(enriched: DataFrame) -> DataFrame:
         F.count_distinct("shop_id").alias("shops"))
 
 
+def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in key order (a bounded top-n, never a full sort)."""
+    return df.orderBy(*keys).limit(n)
+
+
 def sample_rows(df: DataFrame, keys: Sequence[str], n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) distinct rows, drawn by a seeded hash of the keys.
 

@@ -432,8 +432,8 @@ def incremental_panel_update(spark: SparkSession, base_dir: str,
 # and ``ensemble`` default to the full reference settings.
 
 QUICK_SETTINGS = modeling.GbtSettings(rounds=20)
-QUICK_GRID = {**tuning.REFERENCE_GRID, "rounds": (1, 5, 10, 20)}
-QUICK_SAMPLED_ROUNDS = (1, 11)
+QUICK_GRID = {**tuning.REFERENCE_GRID, "rounds": (1, 2, 4, 8)}
+QUICK_SAMPLED_ROUNDS = (1, 4)
 MODEL_TABLE_VERSION = "1"
 
 

@@ -18,11 +18,15 @@ from pyspark.sql.types import StructType
 
 from salecast.sources import schemas
 
+# Timestamps in CSV keep microseconds and the UTC offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header row, typed by ``schema`` (fields may be quoted)."""
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+            .option("escape", '"').option("mode", "PERMISSIVE")
+            .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,4 +73,5 @@ def read_feather(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write with a header and no index column; one file only when asked."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True)
+     .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))

@@ -12,12 +12,18 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from salecast import __version__
 from salecast.session import work_root
 
 
 def job_dir(spark: SparkSession, job: str, *keys) -> str:
-    """Folder of one job's stored output for the given input keys."""
-    digest = hashlib.sha1("|".join(str(k) for k in keys).encode()).hexdigest()[:16]
+    """Folder of one job's stored output for the given input keys.
+
+    The package version is part of the key, so output stored by another
+    version of the code is never read back.
+    """
+    parts = [__version__, *[str(k) for k in keys]]
+    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/salecast/{job}/{digest}"
 
 

@@ -84,3 +84,15 @@ def test_sampled_search_is_seeded(spark, assembled):
     for r in a:
         assert r.rounds in (1, 2) and 1 <= r.l2_leaf_reg <= 10 and r.depth in (4, 6, 8)
         assert 0.01 <= r.learning_rate <= 0.3
+
+
+def test_encoding_puts_late_values_and_nulls_in_the_extra_index(spark):
+    rows = [(1, 1, 0, "games", "Moscow"), (1, 2, 1, "music", None), (1, 3, 33, "books", "Kazan"),
+            (1, 4, 34, None, "Moscow")]
+    table = spark.createDataFrame(
+        rows, "shop_id bigint, item_id bigint, date_block_num int, category string, city string")
+    got = {r.item_id: (r.category_index, r.city_index)
+           for r in modeling.encode_features(table).collect()}
+    assert {got[1][0], got[2][0]} == {0, 1}
+    assert got[3][0] == 2 and got[4][0] == 2
+    assert got[1][1] == 0 and got[2][1] == 1 and got[3][1] == 1 and got[4][1] == 0

@@ -280,3 +280,25 @@ def test_remap_operator_touches_only_shop_ids(spark, aliases):
     df = sales_rows(spark, [("1.1.2013", 0, 3, 1, 1.0, 1.0), ("1.1.2013", 0, 57, 1, 1.0, 1.0)])
     got = [r.shop_id for r in cleaning.remap_shop_ids(df, aliases=aliases).collect()]
     assert got == ([3, 0] if aliases is None else [4, 57])
+
+
+def test_holiday_days_attach_as_columns(spark):
+    raw = spark.createDataFrame(
+        [(0, dt.date(2013, 1, 1), "A", "National holiday"),
+         (1, dt.date(2013, 1, 7), "B", "National holiday, Orthodox")], schemas.HOLIDAYS)
+    days = holidays.holiday_features(holidays.holiday_calendar(raw))
+    frame = spark.createDataFrame([(1, 0), (1, 1)], "shop_id bigint, date_block_num int")
+    rows = {r.date_block_num: r for r in holidays.attach_holiday_days(frame, days).collect()}
+    assert (rows[0].holidays_national_holiday, rows[0].holidays_orthodox) == (2, 1)
+    assert (rows[1].holidays_national_holiday, rows[1].holidays_orthodox) == (0, 0)
+
+
+def test_column_patterns_and_preview(spark):
+    from salecast.functions import columns
+
+    df = spark.createDataFrame([(1, 2.0, 3.0, 4.0)], "k int, a_price double, b_cnt double, c double")
+    assert columns.columns_matching(df, "price", "cnt") == ["a_price", "b_cnt"]
+    assert columns.select_matching(df, "price", keep=("k",)).columns == ["k", "a_price"]
+    assert columns.drop_matching(df, "_", unless=("cnt",)).columns == ["k", "b_cnt", "c"]
+    ids = spark.range(20).withColumnRenamed("id", "k")
+    assert [r.k for r in profiling.preview_rows(ids, ["k"], 3).collect()] == [0, 1, 2]
