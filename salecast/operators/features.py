@@ -148,9 +148,13 @@ def calendar_features(frame: DataFrame) -> DataFrame:
                     calendar.block_start_date(block).alias("month_start")))
 
 
-def feature_base(combined: DataFrame, fit_before: int | None = None) -> DataFrame:
-    """The 37-column feature base: keys, category, city, intervals, deltas, measures."""
-    framed = partition_by_item(combined)
+def feature_base(combined: DataFrame, fit_before: int | None = None,
+                 partitioned: bool = False) -> DataFrame:
+    """The 37-column feature base: keys, category, city, intervals, deltas, measures.
+
+    ``partitioned`` says the frame is already hash-partitioned on item_id.
+    """
+    framed = combined if partitioned else partition_by_item(combined)
     scaled = revenue_deltas(revenue_means(revenues(framed), fit_before))
     return scaled.select(*KEYS, "category", "city",
                          *[e.alias(n) for n, e in recency_intervals(scaled).items()],

@@ -222,7 +222,7 @@ def leak_free_revenue_deltas(spark: SparkSession, base_dir: str, fit_before: int
 
 
 def _interval(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    frame = RetailData(spark, base_dir).framed
     return frame.select("shop_id", "item_id", "date_block_num",
                         features.recency_intervals(frame)[name].alias(name))
 
@@ -249,7 +249,7 @@ def item_last_sale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row lags of the pair's clipped monthly unit sum."""
-    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    frame = RetailData(spark, base_dir).framed
     lags = features.row_lags(["item_cnt_M_sum"])
     return frame.select("shop_id", "item_id", "date_block_num",
                         *[e.alias(n) for n, e in lags.items()])
@@ -257,7 +257,7 @@ def count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calendar_count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar lags of the pair's clipped monthly unit sum."""
-    frame = features.partition_by_item(RetailData(spark, base_dir).combined)
+    frame = RetailData(spark, base_dir).framed
     lags = features.calendar_lags(["item_cnt_M_sum"])
     return frame.select("shop_id", "item_id", "date_block_num",
                         *[e.alias(n) for n, e in lags.items()])

@@ -102,8 +102,11 @@ class RetailData:
 
     @cached_property
     def panel_stats(self) -> DataFrame:
-        return panel.panel_group_stats(self.panel, self.shop_stats, self.item_stats,
-                                       self.category_stats)
+        """The panel with group statistics (persisted: the latest-row lookup and
+        the stacked frame both read it)."""
+        return (panel.panel_group_stats(self.panel, self.shop_stats, self.item_stats,
+                                        self.category_stats)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     # -- forecast month and combined frame --------------------------------
     @cached_property
@@ -129,16 +132,26 @@ class RetailData:
                                                self.shop_cities)
 
     # -- features ---------------------------------------------------------
+    @cached_property
+    def framed(self) -> DataFrame:
+        """The combined frame hash-partitioned on item_id (persisted).
+
+        Every pair and item window of the features runs on this one exchange,
+        and the shop and category means read it again.
+        """
+        return (features.partition_by_item(self.combined)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
     @cached_property
     def revenue_frame(self) -> DataFrame:
-        return features.revenues(features.partition_by_item(self.combined))
+        return features.revenues(self.framed)
 
     def revenue_deltas(self, fit_before: int | None = None) -> DataFrame:
         return features.revenue_deltas(features.revenue_means(self.revenue_frame, fit_before))
 
     @cached_property
     def feature_base(self) -> DataFrame:
-        return features.feature_base(self.combined)
+        return features.feature_base(self.framed, partitioned=True)
 
     @cached_property
     def model_table(self) -> DataFrame:
