@@ -11,6 +11,7 @@ values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,3 +75,55 @@ def mode_by_group(df: DataFrame, keys: Sequence[str], value: str,
     best = F.max_by(F.col(value), F.struct(F.col("_rows"), -F.col(value)))
     return counted.groupBy(*keys).agg(best.alias(mode_name),
                                       F.max("_rows").alias(rows_name))
+
+
+def global_percentiles(hist: DataFrame, value: str, weight: str,
+                       quantiles: dict[str, float], partitions: int | None = None) -> dict:
+    """Exact percentiles of a whole column from its (value -> weight) histogram.
+
+    Linear interpolation at position q * (n - 1), as
+    :func:`percentiles_from_histogram`, without sending all values to one task:
+    the histogram is range-partitioned on the value and checkpointed (so its
+    partitioning cannot change between passes), the per-partition weight totals
+    (one number per partition) give each partition's rank offset, and a running
+    sum inside each partition finds the rows holding the needed ranks.  Only
+    those rows, at most two per quantile, reach the driver.
+    """
+    spark = hist.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (hist.where(F.col(weight) > 0).repartitionByRange(parts, value)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    totals = sorted((r[0], r[1]) for r in
+                    ranged.groupBy("_pid").agg(F.sum(weight)).collect())
+    n = sum(t for _, t in totals)
+    if n == 0:
+        return {name: None for name in quantiles}
+    offsets, acc = {}, 0
+    for pid, total in totals:
+        offsets[pid] = acc
+        acc += total
+    offset = F.lit(0)
+    for pid, off in offsets.items():
+        offset = F.when(F.col("_pid") == pid, F.lit(off)).otherwise(offset)
+    running = Window.partitionBy("_pid").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    located = ranged.withColumn("_upto", F.sum(weight).over(running) + offset)
+    positions = {name: q * (n - 1) for name, q in quantiles.items()}
+    ranks = sorted({k for p in positions.values() for k in (math.floor(p), math.ceil(p))})
+    before = F.col("_upto") - F.col(weight)
+    hit = F.lit(False)
+    for k in ranks:
+        hit = hit | ((before <= k) & (F.col("_upto") > k))
+    rows = located.where(hit).select(value, "_upto", weight).collect()
+
+    def at(k):
+        for r in rows:
+            if r["_upto"] - r[weight] <= k < r["_upto"]:
+                return r[value]
+        raise ValueError(f"rank {k} not found")
+
+    out = {}
+    for name, pos in positions.items():
+        lo, hi = at(math.floor(pos)), at(math.ceil(pos))
+        out[name] = lo if hi == lo else lo + (pos - math.floor(pos)) * (hi - lo)
+    return out

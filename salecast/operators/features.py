@@ -64,12 +64,16 @@ def revenues(frame: DataFrame) -> DataFrame:
     return frame.withColumns({r: F.col(p) * F.col(c) for r, (p, c) in REVENUES.items()})
 
 
-def revenue_means(frame: DataFrame, fit_before: int | None = None) -> DataFrame:
+def revenue_means(frame: DataFrame, fit_before: int | None = None,
+                  broadcast_shop_means: bool = True) -> DataFrame:
     """Add ``{revenue}_avg``: the mean of each proxy over its pair, shop, item or category.
 
     With ``fit_before`` set, a mean only uses rows of months before it, and a
     group without such rows gets 0, so no later month can move an earlier
-    feature.
+    feature.  Category means (at most one row per label of the fixed label list
+    plus 'unknown') are always broadcast; shop means are broadcast when
+    ``broadcast_shop_means`` says the shop list passed its size check, and are
+    otherwise joined by a shuffle.
     """
     def masked(r: str) -> Column:
         return F.col(r) if fit_before is None else F.when(
@@ -81,9 +85,10 @@ def revenue_means(frame: DataFrame, fit_before: int | None = None) -> DataFrame:
     })
     for r in ("shop_revenue_M", "category_revenue_M"):
         key = REVENUE_GROUPS[r]
-        # One row per shop of the shop list, or per label of the fixed label list.
         means = frame.groupBy(*key).agg(F.avg(masked(r)).alias(f"{r}_avg"))
-        out = out.join(F.broadcast(means), key, "left")
+        if r == "category_revenue_M" or broadcast_shop_means:
+            means = F.broadcast(means)
+        out = out.join(means, key, "left")
     return out.withColumns({f"{r}_avg": F.coalesce(F.col(f"{r}_avg"), F.lit(0.0))
                             for r in REVENUES})
 
@@ -149,13 +154,13 @@ def calendar_features(frame: DataFrame) -> DataFrame:
 
 
 def feature_base(combined: DataFrame, fit_before: int | None = None,
-                 partitioned: bool = False) -> DataFrame:
+                 partitioned: bool = False, broadcast_shop_means: bool = True) -> DataFrame:
     """The 37-column feature base: keys, category, city, intervals, deltas, measures.
 
     ``partitioned`` says the frame is already hash-partitioned on item_id.
     """
     framed = combined if partitioned else partition_by_item(combined)
-    scaled = revenue_deltas(revenue_means(revenues(framed), fit_before))
+    scaled = revenue_deltas(revenue_means(revenues(framed), fit_before, broadcast_shop_means))
     return scaled.select(*KEYS, "category", "city",
                          *[e.alias(n) for n, e in recency_intervals(scaled).items()],
                          *DELTA_COLUMNS, *MEASURE_COLUMNS)

@@ -78,7 +78,11 @@ def combined_monthly_frame(panel_stats: DataFrame, forecast_rows: DataFrame,
 
 
 def forecast_pair_coverage(pair_keys: DataFrame, clean_remapped: DataFrame) -> DataFrame:
-    """Requested pairs per history class: pair sold, item sold elsewhere, new item."""
+    """Requested pairs per history class: pair sold, item sold elsewhere, new item.
+
+    ``clean_remapped`` is any table of the clean, alias-merged lines or their
+    pair-month sums (only its shop and item ids are read).
+    """
     wanted = pair_keys.where(F.col("pair_rank") == 1).select("shop_id", "item_id")
     seen_pairs = (clean_remapped.select("shop_id", "item_id").distinct()
                   .withColumn("_pair", F.lit(True)))

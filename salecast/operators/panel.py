@@ -67,7 +67,10 @@ def monthly_sales_from_histogram(hist: DataFrame) -> DataFrame:
 
 
 def active_keys(clean: DataFrame) -> DataFrame:
-    """Distinct active shops and items per month and the grid size they imply."""
+    """Distinct active shops and items per month and the grid size they imply.
+
+    ``clean`` may be the clean lines or their pair-month sums.
+    """
     return (clean.groupBy("date_block_num").agg(
         F.count_distinct("shop_id").alias("shops"),
         F.count_distinct("item_id").alias("items"))
@@ -123,16 +126,16 @@ def clip_quantiles(panel_unclipped: DataFrame, low: float = 0.01,
                    high: float = 0.99) -> DataFrame:
     """Clip monthly sums and means at their own ``low`` and ``high`` percentiles.
 
-    The bounds are exact percentiles over all panel rows, computed from the
-    histogram of distinct values; the four bounds reach the clipping step as
-    literals.
+    The bounds are exact percentiles over all panel rows, computed in a
+    distributed way from the histogram of distinct values
+    (:func:`salecast.functions.stats.global_percentiles`); the four bounds reach
+    the clipping step as literals.
     """
     bounds = {}
     for column in ("item_cnt_M_sum", "item_cnt_M_avg"):
         hist = panel_unclipped.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
-        row = stats.percentiles_from_histogram(
-            hist, [], column, "_w", {"lo": low, "hi": high}).first()
-        bounds[column] = (row["lo"], row["hi"])
+        got = stats.global_percentiles(hist, column, "_w", {"lo": low, "hi": high})
+        bounds[column] = (got["lo"], got["hi"])
     return panel_unclipped.select(
         *KEYS, *[_clip(F.col(c), bounds[c]).alias(c) for c in bounds])
 

@@ -66,24 +66,34 @@ def anomaly_counts(sales: DataFrame) -> DataFrame:
 
 def sales_quality_report(sales: DataFrame, shops_raw: DataFrame,
                          items_raw: DataFrame) -> DataFrame:
-    """Per-month problem counts, unknown shops and items, and rows kept by cleaning."""
+    """Per-month problem counts, unknown shops and items, and rows kept by cleaning.
+
+    Lines are first counted per (month, shop, item), so only that much smaller
+    table meets the shop and item lists; the per-month report sums it.
+    """
     flags = _problem_flags()
-    known_shops = shops_raw.select(F.col("sid").alias("shop_id"), F.lit(True).alias("_ks"))
-    known_items = (items_raw.select(F.col("it_id").alias("item_id")).distinct()
-                   .withColumn("_ki", F.lit(True)))
+    order = ["malformed_dates", "null_prices", "negative_prices", "big_prices",
+             "null_counts", "bulk_counts", "returns"]
     kept = (~flags["malformed_dates"] & F.coalesce(
         (F.col("item_cnt_day") <= MAX_DAILY_COUNT) & (F.col("item_price") < PRICE_LIMIT),
         F.lit(False)))
-    joined = (sales.join(known_shops, "shop_id", "left")
-              .join(known_items, "item_id", "left"))
-    order = ["malformed_dates", "null_prices", "negative_prices", "big_prices",
-             "null_counts", "bulk_counts", "returns"]
-    return joined.groupBy("date_block_num").agg(
+    per_key = sales.groupBy("date_block_num", "shop_id", "item_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(flags[n]).alias(n) for n in order],
-        F.count_if(F.col("_ks").isNull()).alias("unknown_shops"),
-        F.count_if(F.col("_ki").isNull()).alias("unknown_items"),
         F.count_if(kept).alias("clean_rows"))
+    known_shops = shops_raw.select(F.col("sid").alias("shop_id"), F.lit(True).alias("_ks"))
+    known_items = (items_raw.select(F.col("it_id").alias("item_id")).distinct()
+                   .withColumn("_ki", F.lit(True)))
+    joined = (per_key.join(known_shops, "shop_id", "left")
+              .join(known_items, "item_id", "left"))
+    return joined.groupBy("date_block_num").agg(
+        F.sum("rows").alias("rows"),
+        *[F.sum(n).alias(n) for n in order],
+        F.coalesce(F.sum(F.when(F.col("_ks").isNull(), F.col("rows"))), F.lit(0))
+        .alias("unknown_shops"),
+        F.coalesce(F.sum(F.when(F.col("_ki").isNull(), F.col("rows"))), F.lit(0))
+        .alias("unknown_items"),
+        F.sum("clean_rows").alias("clean_rows"))
 
 
 def orphan_sales(sales: DataFrame, shops_raw: DataFrame, items_raw: DataFrame) -> DataFrame:

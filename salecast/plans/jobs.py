@@ -112,7 +112,7 @@ def duplicate_shop_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active shops and items per month."""
-    return panel.active_keys(RetailData(spark, base_dir).clean_remapped)
+    return panel.active_keys(RetailData(spark, base_dir).monthly)
 
 
 def monthly_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def combined_monthly_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_pair_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested pairs per history class."""
     data = RetailData(spark, base_dir)
-    return forecast.forecast_pair_coverage(data.pair_keys, data.clean_remapped)
+    return forecast.forecast_pair_coverage(data.pair_keys, data.monthly)
 
 
 # -- features ----------------------------------------------------------------
@@ -207,7 +207,7 @@ def revenues(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean revenue of each row's pair, shop, item and category."""
     data = RetailData(spark, base_dir)
-    means = features.revenue_means(data.revenue_frame)
+    means = features.revenue_means(data.revenue_frame, None, data.small_shop_list)
     return _keyed(means, [f"{r}_avg" for r in features.REVENUES])
 
 

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from salecast.functions import sizing
 from salecast.operators import cleaning, dimensions, features, forecast, panel
 from salecast.sources.tables import FrameTables, RetailTables
 
@@ -146,12 +147,19 @@ class RetailData:
     def revenue_frame(self) -> DataFrame:
         return features.revenues(self.framed)
 
+    @cached_property
+    def small_shop_list(self) -> bool:
+        """Whether the shop list (which bounds every per-shop table) fits a broadcast."""
+        return sizing.fits_broadcast(self.tables.shops)
+
     def revenue_deltas(self, fit_before: int | None = None) -> DataFrame:
-        return features.revenue_deltas(features.revenue_means(self.revenue_frame, fit_before))
+        return features.revenue_deltas(
+            features.revenue_means(self.revenue_frame, fit_before, self.small_shop_list))
 
     @cached_property
     def feature_base(self) -> DataFrame:
-        return features.feature_base(self.framed, partitioned=True)
+        return features.feature_base(self.framed, partitioned=True,
+                                     broadcast_shop_means=self.small_shop_list)
 
     @cached_property
     def model_table(self) -> DataFrame:

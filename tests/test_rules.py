@@ -302,3 +302,15 @@ def test_column_patterns_and_preview(spark):
     assert columns.drop_matching(df, "_", unless=("cnt",)).columns == ["k", "b_cnt", "c"]
     ids = spark.range(20).withColumnRenamed("id", "k")
     assert [r.k for r in profiling.preview_rows(ids, ["k"], 3).collect()] == [0, 1, 2]
+
+
+def test_global_percentiles_equal_numpy(spark):
+    rng = np.random.default_rng(11)
+    # Made-up values with heavy repeats and a long tail.
+    values = np.concatenate([rng.integers(0, 5, 4000), rng.exponential(50, 1000).round(2)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    hist = df.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    qs = {"a": 0.0, "b": 0.01, "c": 0.5, "d": 0.99, "e": 1.0}
+    got = stats.global_percentiles(hist, "v", "w", qs, partitions=7)
+    want = np.percentile(values, [q * 100 for q in qs.values()])
+    assert np.allclose([got[k] for k in qs], want)
