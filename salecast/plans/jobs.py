@@ -526,3 +526,12 @@ def sampled_search(spark: SparkSession, base_dir: str, trials: int = tuning.TRIA
                    rounds_choices=QUICK_SAMPLED_ROUNDS) -> DataFrame:
     """Seeded sampled search over boosted-tree settings."""
     return tuning.sampled_search(spark, _assembled(spark, base_dir), trials, rounds_choices)
+
+
+def pair_forecast_spread(spark: SparkSession, base_dir: str,
+                         settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+    """Spread of the twelve cutoff forecasts behind each requested ID's value."""
+    data = RetailData(spark, base_dir)
+    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
+    return ensemble.forecast_spread(spark, root, data.pair_keys)

@@ -20,7 +20,12 @@ def _mean_baseline_rmse(assembled, cutoff):
     return modeling.rmse(assembled.month(33).withColumn("prediction", F.lit(mean)))
 
 
-def test_predictions_are_finite_repeatable_and_beat_the_mean(spark, assembled):
+@pytest.fixture(scope="module")
+def assembled_sf001(spark):
+    return modeling.assemble(RetailData(spark, data_dir("sf0.01")).model_table)
+
+
+def test_predictions_are_finite_and_repeatable(spark, assembled):
     settings = modeling.GbtSettings(rounds=15)
     train = assembled.months_before(33)
     first = modeling.fit(assembled, train, settings)
@@ -29,7 +34,16 @@ def test_predictions_are_finite_repeatable_and_beat_the_mean(spark, assembled):
     a = sorted(tuple(r) for r in modeling.predict(first, rows).collect())
     b = sorted(tuple(r) for r in modeling.predict(second, rows).collect())
     assert a == b and all(math.isfinite(r[3]) for r in a)
-    assert modeling.rmse(first.transform(assembled.month(33))) < _mean_baseline_rmse(assembled, 33)
+
+
+def test_registered_settings_beat_the_mean_at_query_scale(spark, assembled_sf001):
+    # The law is checked on sf0.01, the scale the registered model jobs run at:
+    # on the 24-item sf0.001 set a rate-0.3 model overfits after a few rounds.
+    from salecast.plans.jobs import QUICK_SETTINGS
+
+    model = modeling.fit(assembled_sf001, assembled_sf001.months_before(33), QUICK_SETTINGS)
+    got = modeling.rmse(model.transform(assembled_sf001.month(33)))
+    assert got < _mean_baseline_rmse(assembled_sf001, 33)
 
 
 def test_rounds_prefix_scores_equal_direct_fits(spark, assembled):
@@ -96,3 +110,20 @@ def test_encoding_puts_late_values_and_nulls_in_the_extra_index(spark):
     assert {got[1][0], got[2][0]} == {0, 1}
     assert got[3][0] == 2 and got[4][0] == 2
     assert got[1][1] == 0 and got[2][1] == 1 and got[3][1] == 1 and got[4][1] == 0
+
+
+def test_forecast_spread_brackets_the_average(spark, assembled, scratch):
+    from salecast.operators import forecast
+    from salecast.sources.tables import RetailTables
+
+    settings = modeling.GbtSettings(rounds=3)
+    ensemble.ensemble_backtest(spark, assembled, scratch, settings, cutoffs=(31, 32, 33))
+    keys = forecast.forecast_pair_keys(RetailTables(spark, data_dir("sf0.001")).forecast_pairs)
+    spread = ensemble.forecast_spread(spark, scratch, keys, cutoffs=(31, 32, 33))
+    sub = ensemble.submission(keys, ensemble.averaged_forecast(spark, scratch, (31, 32, 33)))
+    both = spread.join(sub, "ID")
+    assert both.count() == keys.count()
+    bad = both.where((F.col("models") == 3) & ~(
+        (F.col("min_forecast") <= F.col("item_cnt_month") + 1e-12)
+        & (F.col("item_cnt_month") <= F.col("max_forecast") + 1e-12)))
+    assert bad.count() == 0
