@@ -19,4 +19,4 @@ Layout:
 * ``streaming``  Structured Streaming ingest and running monthly totals
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

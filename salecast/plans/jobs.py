@@ -387,11 +387,11 @@ def sample_panel_rows(spark: SparkSession, base_dir: str, n: int = 10,
 
 def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed sales table written with a quarantine of malformed-date rows."""
-    root = store.job_dir(spark, "ingest_sales", base_dir)
+    root = store.attempt_dir(store.job_dir(spark, "ingest_sales", base_dir))
     typed, quarantine = cleaning.split_by_date(RetailTables(spark, base_dir).sales)
     store.write_parquet(typed, f"{root}/typed")
     store.write_parquet(quarantine, f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/typed").select(*cleaning.TYPED_COLUMNS)
+    return spark.read.schema(schemas.TYPED_SALES).parquet(f"{root}/typed")
 
 
 def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,10 +408,9 @@ def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly totals maintained by a restartable streaming query over the feed."""
     root = store.job_dir(spark, "streaming_monthly_sales", base_dir)
     source = read_stream(spark, base_dir, "sales_daily")
-    query = stream_monthly.start_monthly(source, f"{root}/lines", f"{root}/quarantine",
-                                         f"{root}/monthly", f"{root}/checkpoint")
+    query = stream_monthly.start_monthly(source, f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
-    return stream_monthly.read_result(spark, f"{root}/monthly")
+    return stream_monthly.read_result(spark, f"{root}/state")
 
 
 # Moment up to which the stored panel is first built when none exists yet.
@@ -439,12 +438,14 @@ MODEL_TABLE_VERSION = "1"
 
 def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model table, written once per input before any training reads it."""
-    path = store.job_dir(spark, "model_table", base_dir, MODEL_TABLE_VERSION) + "/table"
-    stored = store.read_parquet_or_none(spark, path)
-    if stored is None:
+    root = store.job_dir(spark, "model_table", base_dir, MODEL_TABLE_VERSION)
+    done = sorted(c["path"] for c in store.commits(spark, f"{root}/commits"))
+    if not done:
+        path = store.attempt_dir(f"{root}/table")
         store.write_parquet(RetailData(spark, base_dir).model_table, path)
-        stored = spark.read.parquet(path)
-    return stored
+        store.commit(spark, f"{root}/commits", {"path": path})
+        done = [path]
+    return spark.read.parquet(done[0])
 
 
 def _assembled(spark: SparkSession, base_dir: str) -> modeling.Assembled:
@@ -472,8 +473,8 @@ def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDAT
     assembled = _assembled(spark, base_dir)
     train = assembled.months_before(cutoff)
     model = modeling.fit(assembled, train, settings)
-    root = store.job_dir(spark, "train_gbt", base_dir, cutoff, settings)
-    model.write().overwrite().save(f"{root}/model")
+    root = store.attempt_dir(store.job_dir(spark, "train_gbt", base_dir, cutoff, settings))
+    model.write().save(f"{root}/model")
     row = (cutoff, settings.rounds, settings.learning_rate, settings.depth,
            settings.l2_leaf_reg, train.count(), modeling.rmse(model.transform(train)),
            modeling.rmse(model.transform(assembled.month(modeling.VALIDATION_MONTH))))
@@ -509,12 +510,13 @@ def forecast_submission(spark: SparkSession, base_dir: str,
     """
     data = RetailData(spark, base_dir)
     root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
-    store.write_parquet(data.quarantine, f"{root}/quarantine")
+    run = store.attempt_dir(f"{root}/runs")
+    store.write_parquet(data.quarantine, f"{run}/quarantine")
     ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
     sub = ensemble.submission(data.pair_keys, ensemble.averaged_forecast(spark, root))
-    ensemble.write_submission(sub, f"{root}/submission")
+    ensemble.write_submission(sub, f"{run}/submission")
     return (spark.read.schema(schemas.SUBMISSION).option("header", True)
-            .csv(f"{root}/submission"))
+            .csv(f"{run}/submission"))
 
 
 def grid_search(spark: SparkSession, base_dir: str, grid: dict = QUICK_GRID) -> DataFrame:

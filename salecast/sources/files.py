@@ -71,7 +71,10 @@ def read_feather(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write with a header and no index column; one file only when asked."""
+    """Write new CSV files with a header and no index column; one file only when asked.
+
+    An existing ``path`` is an error, never replaced.
+    """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("errorifexists").option("header", True)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))

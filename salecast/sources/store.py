@@ -1,13 +1,17 @@
 """Stored tables: where a job keeps what it writes, and how it writes it.
 
 Paths live under :func:`salecast.session.work_root`, one folder per job and
-input, so reruns over the same input find (and overwrite or reuse) their own
-output and never touch anything else.
+input.  Nothing stored is ever overwritten or deleted: every write goes to a
+new attempt folder, and a small commit marker, written after the data, says
+which attempts are complete.  Readers only read committed attempts, so an
+attempt cut short by a failure is simply never read, and a rerun finds the
+committed output of earlier runs and reuses it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,32 +31,32 @@ def job_dir(spark: SparkSession, job: str, *keys) -> str:
     return f"{work_root(spark)}/salecast/{job}/{digest}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+def attempt_dir(base: str, label: str = "run") -> str:
+    """A new, unique folder under ``base`` for one write attempt."""
+    return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a new Parquet table; fails rather than replace an existing path."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as stored."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def commit(spark: SparkSession, folder: str, values: dict) -> None:
+    """Record one commit marker (a one-row JSON table) in its own new folder."""
+    (spark.createDataFrame([values]).coalesce(1).write.mode("errorifexists")
+     .json(attempt_dir(folder, "commit")))
 
 
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The one-row marker table at ``path`` as a dict, or None when it is missing."""
+def commits(spark: SparkSession, folder: str) -> list[dict]:
+    """All commit markers recorded under ``folder`` (few rows: one per write)."""
     try:
-        rows = spark.read.json(path).collect()
+        rows = spark.read.option("recursiveFileLookup", True).json(folder).collect()
     except AnalysisException:
-        return None
-    return rows[0].asDict() if rows else None
-
-
-def write_marker(spark: SparkSession, path: str, values: dict) -> None:
-    """Store a one-row marker table (job progress, settings) as JSON."""
-    spark.createDataFrame([values]).coalesce(1).write.mode("overwrite").json(path)
+        return []
+    return [r.asDict() for r in rows]
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -70,7 +70,7 @@ def test_ensemble_rows_scores_and_average(spark, assembled, scratch):
     assert set(rows) == {30, 33} and all(math.isfinite(r.validation_rmse) for r in rows.values())
     for c in (30, 33):
         assert rows[c].validation_rmse < _mean_baseline_rmse(assembled, c)
-    stored = spark.read.parquet(f"{scratch}/predictions")
+    stored = ensemble.stored_predictions(spark, scratch, (30, 33))
     avg = ensemble.averaged_forecast(spark, scratch, cutoffs=(30, 33))
     check = (stored.groupBy("shop_id", "item_id").agg(F.avg("prediction").alias("m"))
              .join(avg, ["shop_id", "item_id"]))

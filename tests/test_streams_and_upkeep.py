@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salecast.operators import cleaning, panel
 from salecast.plans import incremental
 from salecast.plans.retail import RetailData
+from salecast.sources import store
 from salecast.sources.tables import RetailTables, read_stream
 from salecast.streaming import ingest, monthly
 from support import data_dir
@@ -53,22 +54,21 @@ def test_stream_ingest_survives_restart_without_duplicates(spark, scratch):
     ingest.start_ingest(source, table, quarantine, ckpt).awaitTermination()
     typed, bad = cleaning.split_by_date(sales)
     assert _multiset(ingest.read_typed(spark, table)) == _multiset(typed)
-    assert _multiset(ingest.read_quarantine(spark, quarantine, sales.columns)) == _multiset(bad)
+    assert _multiset(ingest.read_quarantine(spark, table)) == _multiset(bad)
 
 
 def test_streaming_monthly_totals_equal_batch_totals(spark, scratch):
     base = data_dir("sf0.001")
     sales, parts = _split_feed(spark, base, scratch)
     feed = f"{scratch}/feed"
-    paths = {k: f"{scratch}/{k}" for k in ("lines", "quarantine", "monthly", "ckpt")}
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
     for part, path in parts:
         part.coalesce(1).write.mode("overwrite").parquet(path)
         source = spark.readStream.schema(sales.schema).option("recursiveFileLookup", True) \
             .parquet(feed)
-        monthly.start_monthly(source, paths["lines"], paths["quarantine"], paths["monthly"],
-                              paths["ckpt"]).awaitTermination()
+        monthly.start_monthly(source, state, ckpt).awaitTermination()
     want = panel.monthly_sales(cleaning.remap_shop_ids(cleaning.clean_sales(sales)[0]))
-    got = monthly.read_result(spark, paths["monthly"])
+    got = monthly.read_result(spark, state)
     assert _multiset(got.select(*want.columns)) == _multiset(want)
 
 
@@ -84,7 +84,8 @@ def test_incremental_panel_equals_full_rebuild_and_rerun_is_noop(spark, scratch)
     first = incremental.update_panel(spark, tables, f"{scratch}/panel", moment)
     want = RetailData(spark, base).panel
     assert _multiset(first.select(*want.columns)) == _multiset(want)
-    files_before = sorted(spark.read.parquet(f"{scratch}/panel/panel").inputFiles())
+    versions = store.commits(spark, f"{scratch}/panel/commits")
+    assert len(versions) == 2
     again = incremental.update_panel(spark, tables, f"{scratch}/panel", moment)
-    assert sorted(spark.read.parquet(f"{scratch}/panel/panel").inputFiles()) == files_before
+    assert len(store.commits(spark, f"{scratch}/panel/commits")) == 2
     assert _multiset(again.select(*want.columns)) == _multiset(want)
