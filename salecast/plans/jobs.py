@@ -426,12 +426,12 @@ def incremental_panel_update(spark: SparkSession, base_dir: str,
 
 
 # -- models ----------------------------------------------------------------------
-# The registered model jobs run MLlib boosting with a reduced round budget so a
+# The model jobs run MLlib boosting with a reduced round budget so a
 # whole run fits in minutes; the library functions in ``modeling``, ``tuning``
-# and ``ensemble`` default to the full reference settings.
+# and ``ensemble`` default to the full settings.
 
 QUICK_SETTINGS = modeling.GbtSettings(rounds=20)
-QUICK_GRID = {**tuning.REFERENCE_GRID, "rounds": (1, 2, 4, 8)}
+QUICK_GRID = {**tuning.DEFAULT_GRID, "rounds": (1, 2, 4, 8)}
 QUICK_SAMPLED_ROUNDS = (1, 4)
 MODEL_TABLE_VERSION = "1"
 

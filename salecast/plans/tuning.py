@@ -30,7 +30,7 @@ from salecast.plans.modeling import (
 )
 
 # Search space of the grid: 4 x 3 x 3 x 2 = 72 settings.
-REFERENCE_GRID = {
+DEFAULT_GRID = {
     "rounds": (100, 500, 1000, 2000),
     "learning_rate": (0.03, 0.1, 0.3),
     "depth": (3, 5, 8),
@@ -55,7 +55,7 @@ def fold_column(folds: int = FOLDS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEYS]), F.lit(folds)).cast("int")
 
 
-def grid_search(spark: SparkSession, assembled: Assembled, grid: dict = REFERENCE_GRID,
+def grid_search(spark: SparkSession, assembled: Assembled, grid: dict = DEFAULT_GRID,
                 folds: int = FOLDS, validation_month: int = VALIDATION_MONTH,
                 parallelism: int = 4, seed: int = 0) -> DataFrame:
     """Cross-validated score of every grid setting, best one refitted and held out."""
