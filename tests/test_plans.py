@@ -28,3 +28,17 @@ def test_scan_reads_only_selected_columns(spark):
     plan = _plan(sales.where("item_price > 10").select("shop_id", "item_id"))
     assert "ReadSchema: struct<shop_id:bigint,item_id:bigint,item_price:double>" in plan
     assert "PushedFilters: [IsNotNull(item_price), GreaterThan(item_price,10.0)]" in plan
+
+
+def test_grid_is_a_broadcast_join_per_month(spark):
+    plan = _plan(RetailData(spark, data_dir("sf0.001")).panel)
+    assert "BroadcastHashJoin Inner" in plan
+    assert "CartesianProduct" not in plan
+
+
+def test_feature_windows_add_no_shuffle_beyond_the_item_exchange(spark):
+    data = RetailData(spark, data_dir("sf0.001"))
+    framed_plan = _plan(data.framed)
+    assert "hashpartitioning(item_id" in framed_plan
+    plan = _plan(data.feature_base)
+    assert "hashpartitioning(shop_id, item_id" not in plan
