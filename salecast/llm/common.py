@@ -11,11 +11,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salecast.functions.sizing import fits_broadcast
 from salecast.session import work_root
 
 # Words are runs of anything but ASCII white space (space, \t, \n, \v, \f, \r).
 SPACES = r"[\x20\x09-\x0D]+"
 
+# Largest narrow table that is sent to every executor.
+MAX_BROADCAST_ROWS = 250_000
+
 # Text handled at once inside a Python task; longer single texts stay whole.
 SLICE_BYTES = 8_000_000
 
@@ -36,6 +40,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is within the bound.
+
+    Beyond it the join shuffles both sides and Spark splits the partitions of hot keys.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def let(value, body):
     """Column expression ``body(value)`` that evaluates ``value`` once per row."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

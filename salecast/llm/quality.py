@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salecast.functions.sizing import fits_broadcast
-from salecast.llm.common import SPACES, checkpointed, let, read_table
+from salecast.llm.common import SPACES, broadcast_if_small, checkpointed, let, read_table
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -128,9 +127,7 @@ def screen_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
         normalised_lines(F.col(text_column)).alias("lines")))
     lines = profile.select("id", "host", F.inline("lines"))
     frequent = checkpointed(frequent_lines(lines, max_line_documents))
-    # Frequent lines are few; beyond the bound Spark joins by shuffle and splits hot lines.
-    side = F.broadcast(frequent) if fits_broadcast(frequent) else frequent
-    removed = (lines.filter(~F.col("noise")).join(side, ["host", "hash"], "left_semi")
+    removed = (lines.filter(~F.col("noise")).join(broadcast_if_small(frequent), ["host", "hash"], "left_semi")
                .groupBy("id").agg(F.sum("chars").alias("removed_chars")))
     line_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
     noise_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x:
