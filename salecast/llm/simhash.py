@@ -28,8 +28,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 
 # Fingerprints that a pair of trie nodes may hold inside one task.
-TASK_FINGERPRINTS = 1 << 15
-# Trie levels that Spark goes down at a time.
+TASK_FINGERPRINTS = 1 << 16
+# Trie levels that Spark goes down at once, and then at a time.
 LEVELS = 4
 # Node pairs that a task walks at a time.
 FRONTIER = 1 << 20
@@ -141,11 +141,7 @@ def node_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return (prints.groupBy(F.shiftrightunsigned("print", 64 - depth).alias("node"))
                 .agg(F.count(F.lit(1)).alias("size")))
 
-    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.filter((F.col("left") <= F.col("right"))
-                        & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_bits))
-
-    depth = LEVELS * max(1, math.ceil(math.log2(max(2, prints.count() * 4 / TASK_FINGERPRINTS)) / LEVELS))
+    depth = max(LEVELS, math.ceil(math.log2(max(2, prints.count() * 4 / TASK_FINGERPRINTS))))
     masks = [m for m in range(1 << depth) if m.bit_count() <= max_bits]
     sizes = checkpointed(nodes(depth))
     other = sizes.select(F.col("node").alias("right"), F.col("size").alias("right_size"))
@@ -163,8 +159,9 @@ def node_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         large = pairs.filter(~small)
         if large.isEmpty():
             return done
-        depth += LEVELS
-        below = checkpointed(nodes(depth).withColumn("up", F.shiftrightunsigned("node", LEVELS)))
+        step = min(LEVELS, 64 - depth)
+        depth += step
+        below = checkpointed(nodes(depth).withColumn("up", F.shiftrightunsigned("node", step)))
         pairs = (large.select(F.col("left").alias("up"), F.col("right").alias("up2"))
                  .join(below.select("up", F.col("node").alias("left"), F.col("size").alias("left_size")), "up")
                  .join(below.select(F.col("up").alias("up2"), F.col("node").alias("right"),
