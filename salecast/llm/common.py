@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salecast.functions.sizing import fits_broadcast
 from salecast.session import work_root
+from salecast.sources.store import attempt_dir, write_parquet
 
 # Words are runs of anything but ASCII white space (space, \t, \n, \v, \f, \r).
 SPACES = r"[\x20\x09-\x0D]+"
@@ -40,6 +41,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new Parquet table in the shared work folder and read again."""
+    path = attempt_dir(f"{work_root(df.sparkSession)}/corpus", name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is within the bound.
 

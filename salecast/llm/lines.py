@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salecast.llm.common import broadcast_if_small, checkpointed, read_table
 
@@ -67,28 +68,25 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              zip(zip(*rows) if rows else [[]] * 4, schema)], schema=schema)
 
 
-def drop_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by what is left without the chunks that start at ``removed`` lines."""
-    for batch in batches:
-        texts, totals, gone = [], [], []
-        for text, removed in zip(batch.column("text").to_pylist(),
-                                 batch.column("removed").to_pylist()):
-            lines = text.encode().split(b"\n") if text else []
-            totals.append(len(lines))
-            if removed:
-                starts, kept, start = set(removed), [], 0
-                for end in chunk_ends(lines):
-                    if start not in starts:
-                        kept += lines[start:end]
-                    start = end
-                gone.append(len(lines) - len(kept))
-                text = b"\n".join(kept).decode()
-            else:
-                gone.append(0)
-            texts.append(text)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()),
-             pa.array(gone, pa.int64())], names=["id", "text", "n_lines", "n_removed_lines"])
+@F.arrow_udf(StructType().add("text", "string").add("n_lines", "long").add("n_removed_lines", "long"))
+def drop_chunks(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """What is left of each text without the chunks that start at its ``removed`` lines."""
+    left = []
+    for text, starts in zip(texts.to_pylist(), removed.to_pylist()):
+        lines = text.encode().split(b"\n") if text else []
+        kept = lines
+        if starts:
+            gone, kept, start = set(starts), [], 0
+            for end in chunk_ends(lines):
+                if start not in gone:
+                    kept += lines[start:end]
+                start = end
+            text = b"\n".join(kept).decode()
+        left.append((text, len(lines), len(lines) - len(kept)))
+    return pa.StructArray.from_arrays(
+        [pa.array(column, kind) for column, kind in
+         zip(zip(*left) if left else [[]] * 3, (pa.string(), pa.int64(), pa.int64()))],
+        names=["text", "n_lines", "n_removed_lines"])
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
@@ -116,22 +114,24 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """The id, the text left, its former number of lines and how many were removed.
+    """The documents with repeated chunks cut from their texts, all other columns as they are.
 
-    One row per input row.  Null texts stay null and empty ones empty, both with
-    no lines; a text that only repeats earlier ones ends up empty.  Chunks of a
-    single line and of white space alone are never removed.  Ids must be unique
-    integers.
+    Adds ``n_lines``, the former number of lines, and ``n_removed_lines``, and
+    replaces columns of those names.  One row per input row.  Null texts stay
+    null and empty ones empty, both with no lines; a text that only repeats
+    earlier ones ends up empty.  Chunks of a single line and of white space
+    alone are never removed.  Ids must be unique integers.
     """
-    documents = documents.select(F.col(id_column).cast("long").alias("id"),
-                                 F.col(text_column).cast("string").alias("text"))
-    removed = checkpointed(repeated_chunks(documents))
-    return (documents.join(broadcast_if_small(removed), "id", "left")
-            .select("id", "text", "removed")
-            .mapInArrow(drop_chunks, "id long, text string, n_lines long, n_removed_lines long")
-            .withColumnRenamed("id", id_column).withColumnRenamed("text", text_column))
+    removed = checkpointed(repeated_chunks(documents.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))))
+    documents = documents.drop("n_lines", "n_removed_lines")
+    places = removed.select(F.col("id").alias(id_column), F.col("removed").alias("_removed"))
+    cut = (documents.join(broadcast_if_small(places), id_column, "left")
+           .withColumn("_left", drop_chunks(F.col(text_column).cast("string"), F.col("_removed"))))
+    return cut.select(*[F.col("_left.text").alias(c) if c == text_column else F.col(f"`{c}`")
+                        for c in documents.columns], "_left.n_lines", "_left.n_removed_lines")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the line runs that earlier documents already hold."""
-    return remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

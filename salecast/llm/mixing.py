@@ -71,9 +71,11 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
     """
     weights, priors = term_weights(labelled, domains)
     weights = checkpointed(weights)
-    terms = documents.select("id", F.size(F.filter(F.split(
-        F.coalesce("text", F.lit("")), SPACES), lambda w: w != "")).cast("long").alias("tokens"),
-        F.explode_outer(terms_of(F.col("text"))).alias("term"))
+    tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), SPACES), lambda w: w != ""))
+    # Inlining first makes both values columns; else the count is taken anew for every term.
+    terms = (documents.select("id", F.inline(F.array(F.struct(
+        tokens.cast("long").alias("tokens"), terms_of(F.col("text")).alias("terms")))))
+        .select("id", "tokens", F.explode_outer("terms").alias("term")))
     scores = (terms.join(broadcast_if_small(weights), "term", "left").groupBy("id")
               .agg(F.max("tokens").alias("tokens"), *[
                   (F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + prior).alias(f"s{i}")
