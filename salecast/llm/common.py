@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffle_files_freed(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that ends here.
+
+    Its result is stored, so nothing reads them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` written as a new Parquet table in the shared work folder and read again."""
     path = attempt_dir(f"{work_root(df.sparkSession)}/corpus", name)
-    write_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+    with shuffle_files_freed(df.sparkSession):
+        write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
