@@ -17,69 +17,98 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salecast.llm.common import SPACES, broadcast_if_small, checkpointed, read_table
+from salecast.llm.common import SPACES, broadcast_if_small, checkpointed, let, read_table
 
 # Labelled documents that the classifier is counted from, at most (in expectation).
 LABELLED_ROWS = 30_000
 # A term tells domains apart if its count is so many standard deviations off.
 MIN_DEVIATIONS = 6.0
-MIN_TERM_DOCUMENTS = 10
-STEPS = 12
+MIN_RATIO = 2.0
+MIN_TERM_DOCUMENTS = 8
+LONG_TERM = 8
+# Texts below so many words are short; others repeat themselves if a smaller share of their words differ.
+SHORT_WORDS = 20
+REPEATS_SHARE = 0.2
+# Steps of the fit, at most, and the error in the totals that is small enough.
+STEPS = 15
+TOLERANCE = 0.001
 
 # Shares of tokens in the mix: mostly sound text, little noise, hardly any abuse.
 TARGETS = {"sound": 0.985, "noisy": 0.01, "toxic": 0.005}
 
 
+def word_count(text: Column) -> Column:
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")).cast("long")
+
+
 def terms_of(text: Column) -> Column:
-    """Distinct lower-case terms of a text; runs of symbols are one term ``#``."""
+    """Distinct lower-case terms of a text; runs of symbols are one term ``#``.
+
+    Two more terms, ``#short`` and ``#repeats``, stand for the text's shape.
+    """
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[#*$%&|<>]+", " # ")
-    words = F.split(F.translate(plain, ".,;:!?\"()", " " * 9), SPACES)
-    return F.array_distinct(F.filter(words, lambda w: w != ""))
+    words = F.filter(F.split(F.translate(plain, ".,;:!?\"()", " " * 9), SPACES), lambda w: w != "")
+    return let(words, lambda own: let(F.array_distinct(own), lambda terms: F.concat(
+        terms, F.when(F.size(own) < SHORT_WORDS, F.array(F.lit("#short")))
+        .when(F.size(terms) < REPEATS_SHARE * F.size(own), F.array(F.lit("#repeats")))
+        .otherwise(F.array().cast("array<string>")))))
+
+
+def one_of_copies(labelled: DataFrame) -> DataFrame:
+    """(domain, terms) of (id, text, domain) without most copies and near copies.
+
+    Their shared rare words would pass for signs of a domain.  Copies are told by
+    the smallest hash among their long terms, which different texts rarely share.
+    """
+    rows = labelled.select("id", "domain", F.inline(F.array(F.struct(terms_of(F.col("text")).alias("terms")))))
+    long_terms = F.filter("terms", lambda t: F.length(t) >= LONG_TERM)
+    kin = F.array_min(F.transform(long_terms, lambda t: F.xxhash64(t)))
+    return (rows.withColumn("kin", F.coalesce(kin, F.xxhash64("id")))
+            .groupBy("kin").agg(F.min_by(F.struct("domain", "terms"), "id").alias("row")).select("row.*"))
 
 
 def term_weights(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
-    """Log-likelihood ratios of telling terms (term, w0, w1, ...), and the domains' log-priors.
+    """What telling terms (term, w0, w1, ...) add to the domains' log-odds, and where they start.
 
-    ``labelled`` has (id, text, domain).  Ratios are taken against the average
-    document; ratios that chance could explain are zero, and terms without any
-    other ratio are left out.  The counts are partial aggregations.
+    ``labelled`` has (id, text, domain).  Both a term's presence and its absence
+    count, each against the average document.  Ratios that are small or that
+    chance could explain are left out.  The counts are partial aggregations.
     """
-    share = labelled.groupBy("domain").count().collect()
-    sizes = {row["domain"]: row["count"] for row in share}
+    labelled = checkpointed(one_of_copies(labelled))
+    sizes = {row["domain"]: row["count"] for row in labelled.groupBy("domain").count().collect()}
     total = max(1, sum(sizes.values()))
-    shares = [(sizes.get(d, 0) + 1) / (total + len(domains)) for d in domains]
-    counts = (labelled.select("domain", F.explode(terms_of(F.col("text"))).alias("term"))
+    shares = [(sizes.get(d, 0) + 0.1) / (total + 0.1 * len(domains)) for d in domains]
+    counts = (labelled.select("domain", F.explode("terms").alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n"), *[
                   F.sum((F.col("domain") == d).cast("long")).alias(f"n{i}")
                   for i, d in enumerate(domains)])
               .filter(F.col("n") >= MIN_TERM_DOCUMENTS))
-    weights = []
-    for i, part in enumerate(shares):
-        expected = F.col("n") * part
-        telling = F.abs(F.col(f"n{i}") - expected) > MIN_DEVIATIONS * F.sqrt(expected * (1 - part))
-        weights.append(F.when(telling, F.log((F.col(f"n{i}") + 0.5) / (expected + 0.5)))
-                       .otherwise(0.0).alias(f"w{i}"))
-    table = counts.select("term", *weights)
-    return (table.filter(reduce(Column.__or__, [F.col(f"w{i}") != 0 for i in range(len(domains))])),
-            [float(np.log(x)) for x in shares])
+    average = F.col("n") / (total + 1)
+    weights, telling = [], []
+    for i, (domain, part) in enumerate(zip(domains, shares)):
+        expected, found = F.col("n") * part, F.col(f"n{i}")
+        own = (found + average) / (sizes.get(domain, 0) + 1)
+        telling.append((found > MIN_RATIO * expected)
+                       & (found - expected > MIN_DEVIATIONS * F.sqrt(expected * (1 - part))))
+        absent = F.log((1 - own) / (1 - average))
+        weights += [(F.log(own / average) - absent).alias(f"w{i}"), absent.alias(f"a{i}")]
+    table = checkpointed(counts.filter(reduce(Column.__or__, telling)).select("term", *weights))
+    absent = table.agg(*[F.sum(f"a{i}") for i in range(len(domains))]).first()
+    return (table.select("term", *[f"w{i}" for i in range(len(domains))]),
+            [float(np.log(share)) + (start or 0.0) for share, start in zip(shares, absent)])
 
 
 def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """(id, tokens, p0, p1, ...) for every document of (id, text).
-
-    Tokens are words.  A document without telling terms gets the priors.
-    """
-    weights, priors = term_weights(labelled, domains)
-    weights = checkpointed(weights)
-    tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), SPACES), lambda w: w != ""))
+    """(id, tokens, p0, p1, ...) for every document of (id, text).  Tokens are words."""
+    weights, starts = term_weights(labelled, domains)
     # Inlining first makes both values columns; else the count is taken anew for every term.
     terms = (documents.select("id", F.inline(F.array(F.struct(
-        tokens.cast("long").alias("tokens"), terms_of(F.col("text")).alias("terms")))))
+        word_count(F.col("text")).alias("tokens"), terms_of(F.col("text")).alias("terms")))))
         .select("id", "tokens", F.explode_outer("terms").alias("term")))
     scores = (terms.join(broadcast_if_small(weights), "term", "left").groupBy("id")
               .agg(F.max("tokens").alias("tokens"), *[
-                  (F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + prior).alias(f"s{i}")
-                  for i, prior in enumerate(priors)]))
+                  (F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + start).alias(f"s{i}")
+                  for i, start in enumerate(starts)]))
     columns = [F.col(f"s{i}") for i in range(len(domains))]
     top = F.greatest(*columns) if len(columns) > 1 else columns[0]
     norm = reduce(Column.__add__, [F.exp(c - top) for c in columns])
@@ -93,36 +122,31 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0,
 
     Minimises the squared distance between expected domain totals and targets
     over rates between 0 and ``max_rate``, starting from ``max_rate``.  The total
-    is as large as the scarcest domain allows.  Only the totals, one number for
-    each pair of domains, reach the driver; steps are scaled by the inverse of
-    the totals' products, so few suffice.
+    is as large as the scarcest domain allows.  Distances are measured against
+    the sum of the documents' own products, for which a full step never
+    overshoots.  Only the totals, one number per domain, reach the driver.
     """
     k = len(targets)
     tokens = F.col("tokens").cast("double")
     part = [F.col(f"p{i}") for i in range(k)]
     share = np.array(targets) / sum(targets)
-    rate, wanted = F.lit(float(max_rate)), None
-    for step in range(steps):
-        free = ((rate > 0) & (rate < max_rate)) if step else F.lit(True)
-        found = members.select(*part, tokens.alias("t"), rate.alias("r"), free.alias("free")).agg(
-            *[F.sum(F.col("t") * F.col("r") * p) for p in part],
-            *[F.sum(F.when(F.col("free"), F.col("t") * part[i] * part[j]))
-              for i in range(k) for j in range(k)]).first()
-        values = np.array([x or 0.0 for x in found])
-        totals, products = values[:k], values[k:].reshape(k, k)
+    found = members.agg(*[F.sum(tokens * part[i] * part[j]) for i in range(k) for j in range(k)]).first()
+    products = np.array([x or 0.0 for x in found]).reshape(k, k)
+    products += 1e-9 * max(1.0, float(np.trace(products))) * np.eye(k)
+    members, wanted = members.withColumn("rate", F.lit(float(max_rate))), None
+    for _ in range(steps):
+        totals = np.array([x or 0.0 for x in members.agg(
+            *[F.sum(tokens * F.col("rate") * p) for p in part]).first()])
         if wanted is None:
-            scale = min((t / s for t, s in zip(totals, share) if s > 0), default=0.0)
-            wanted = scale * share
+            wanted = min((t / s for t, s in zip(totals, share) if s > 0), default=0.0) * share
         gap = totals - wanted
-        if np.abs(gap).sum() <= 1e-4 * max(1.0, wanted.sum()):
+        if np.abs(gap).sum() <= TOLERANCE * max(1.0, wanted.sum()):
             break
-        ridge = 1e-6 * max(1.0, float(np.trace(products)))
-        move = np.linalg.solve(products + ridge * np.eye(k), gap)
-        moved = rate - reduce(Column.__add__, [p * float(m) for p, m in zip(part, move)])
+        move = np.linalg.solve(products, gap)
+        moved = F.col("rate") - reduce(Column.__add__, [p * float(m) for p, m in zip(part, move)])
         members = checkpointed(members.withColumn("rate", F.least(
             F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))))
-        rate = F.col("rate")
-    return members.withColumn("rate", rate)
+    return members
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
@@ -133,7 +157,7 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[st
     ``labelled`` has (id, domain) for some documents; other domains than those of
     ``targets`` and null ones are ignored.  ``copies`` rounds the rate up or down
     by a hash of the id, so that expected totals hold and reruns agree.  Null and
-    empty texts have no tokens and get the priors.  Ids must be unique.
+    empty texts have no tokens.  Ids must be unique.
     """
     domains = list(targets)
     documents = documents.select(F.col(id_column).alias("id"),
