@@ -16,8 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +28,8 @@ LABELLED_ROWS = 20_000
 MAX_TERMS = 400
 MIN_G = 30.0
 FACTORS = 4
-ROUNDS = 100
-FIT_TASKS = 6
+ROUNDS = 400
+PENALTY = 1e-5
 TOXIC_SCORE = 0.7
 
 
@@ -98,25 +96,48 @@ def known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner[held], place[held]
 
 
-def fit_machine(labelled: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Intercept, weights and vectors of the terms, fitted on (text, label)."""
+def labelled_patterns(labelled: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows of 0 and 1 for the terms of (text, label), their labels and their numbers.
+
+    There are at most as many as labelled rows, and far fewer in practice.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 owner, place = known_terms(part.column("text"), terms)
-                given = np.zeros((part.num_rows, len(terms)))
-                given[owner, place] = 1.0
+                cuts = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("label"), pa.array(list(given), pa.list_(pa.float64()))],
+                    [part.column("label"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(place))],
                     names=["label", "terms"])
 
-    # The rows are few and read in every round, so few tasks serve best.
-    rows = checkpointed(labelled.select("text", F.col("label").cast("double").alias("label"))
-                        .mapInArrow(run, "label double, terms array<double>").repartition(FIT_TASKS))
-    model = FMClassifier(featuresCol="features", labelCol="label", factorSize=FACTORS, maxIter=ROUNDS,
-                         stepSize=0.1, regParam=1e-4, seed=1).fit(
-        rows.select("label", array_to_vector("terms").alias("features")))
-    return model.intercept, model.linear.toArray(), model.factors.toArray()
+    rows = (labelled.select("text", "label").mapInArrow(run, "label int, terms array<long>")
+            .groupBy("terms", "label").count().orderBy("label", "terms").collect())
+    given = np.zeros((len(rows), len(terms)))
+    for i, row in enumerate(rows):
+        given[i, row["terms"]] = 1.0
+    return given, np.array([r["label"] for r in rows], float), np.array([r["count"] for r in rows], float)
+
+
+def fit_machine(given: np.ndarray, labels: np.ndarray, counts: np.ndarray
+                ) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, weights and vectors that minimise the logistic loss, by Adam steps."""
+    share = counts / counts.sum()
+    size = given.shape[1]
+    start = np.random.default_rng(1).standard_normal(size * FACTORS) * 0.1
+    values = np.concatenate(([0.0], np.zeros(size), start))
+    first, second = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, ROUNDS + 1):
+        weights, vectors = values[1:size + 1], values[size + 1:].reshape(size, FACTORS)
+        sums = given @ vectors
+        score = values[0] + given @ weights + ((sums ** 2).sum(axis=1) - given @ (vectors ** 2).sum(axis=1)) / 2
+        error = share * (1 / (1 + np.exp(-np.clip(score, -500, 500))) - labels)
+        by_term = given.T @ error
+        slope = np.concatenate(([error.sum()], by_term, (
+            given.T @ (error[:, None] * sums) - vectors * by_term[:, None]).ravel()))
+        slope[1:] += PENALTY * values[1:]
+        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
+        values = values - 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+    return float(values[0]), values[1:size + 1], values[size + 1:].reshape(size, FACTORS)
 
 
 def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -128,7 +149,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     terms = telling_terms(labelled)
     if len(terms):
-        intercept, weights, vectors = fit_machine(labelled, terms)
+        intercept, weights, vectors = fit_machine(*labelled_patterns(labelled, terms))
     else:
         share = min(max(labelled.agg(F.avg("label")).first()[0] or 0.0, 1e-9), 1 - 1e-9)
         intercept, weights, vectors = np.log(share / (1 - share)), np.empty(0), np.empty((0, 1))
