@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salecast.session import work_root
+
 
 def interpolate(lo: Column, hi: Column, position: Column) -> Column:
     """Linear interpolation ``lo + (position - floor(position)) * (hi - lo)``."""
@@ -90,6 +92,7 @@ def global_percentiles(hist: DataFrame, value: str, weight: str,
     those rows, at most two per quantile, reach the driver.
     """
     spark = hist.sparkSession
+    work_root(spark)  # names the checkpoint folder
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (hist.where(F.col(weight) > 0).repartitionByRange(parts, value)
               .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
@@ -102,12 +105,11 @@ def global_percentiles(hist: DataFrame, value: str, weight: str,
     for pid, total in totals:
         offsets[pid] = acc
         acc += total
-    offset = F.lit(0)
-    for pid, off in offsets.items():
-        offset = F.when(F.col("_pid") == pid, F.lit(off)).otherwise(offset)
+    before_part = spark.createDataFrame(list(offsets.items()), "_pid int, _before long")
     running = Window.partitionBy("_pid").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    located = ranged.withColumn("_upto", F.sum(weight).over(running) + offset)
+    located = (ranged.join(F.broadcast(before_part), "_pid")
+               .withColumn("_upto", F.sum(weight).over(running) + F.col("_before")))
     positions = {name: q * (n - 1) for name, q in quantiles.items()}
     ranks = sorted({k for p in positions.values() for k in (math.floor(p), math.ceil(p))})
     before = F.col("_upto") - F.col(weight)

@@ -122,36 +122,33 @@ def monthly_panel(monthly: DataFrame, item_labels: DataFrame,
                     "item_price_M_avg"))
 
 
-def clip_quantiles(panel_unclipped: DataFrame, low: float = 0.01,
+def clip_quantiles(panel_unclipped: DataFrame, monthly: DataFrame, low: float = 0.01,
                    high: float = 0.99) -> DataFrame:
     """Clip monthly sums and means at their own ``low`` and ``high`` percentiles.
 
-    The bounds are exact percentiles over all panel rows, computed in a
-    distributed way from the histogram of distinct values
-    (:func:`salecast.functions.stats.global_percentiles`); the four bounds reach
-    the clipping step as literals.
+    The bounds are exact percentiles over all panel rows.  Nearly all of those
+    are unsold pairs, so the histogram comes from the pairs sold (``monthly``)
+    and one bucket of zeros for the rest of the grid; the panel is built once.
     """
+    spark = monthly.sparkSession
+    rows, sold = (active_keys(monthly).agg(F.sum("grid_rows")).first()[0] or 0), monthly.count()
+    unsold = spark.createDataFrame([(0.0, rows - sold)], "value double, _w long")
     bounds = {}
     for column in ("item_cnt_M_sum", "item_cnt_M_avg"):
-        hist = panel_unclipped.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
-        got = stats.global_percentiles(hist, column, "_w", {"lo": low, "hi": high})
+        hist = (monthly.groupBy(F.coalesce(column, F.lit(0.0)).alias("value"))
+                .agg(F.count(F.lit(1)).alias("_w")).union(unsold)
+                .groupBy("value").agg(F.sum("_w").alias("_w")))
+        got = stats.global_percentiles(hist, "value", "_w", {"lo": low, "hi": high})
         bounds[column] = (got["lo"], got["hi"])
     return panel_unclipped.select(
         *KEYS, *[_clip(F.col(c), bounds[c]).alias(c) for c in bounds])
 
 
-def group_month_stats(daily: DataFrame, key: str) -> DataFrame:
-    """Monthly statistics of daily lines per ``key``: sum, mean, percentiles, price.
+def group_month_stats_from_histogram(hist: DataFrame, key: str) -> DataFrame:
+    """Monthly statistics per ``key`` from :func:`line_histogram` buckets.
 
     Columns are ``{key}_item_cnt_M_sum``, ``_avg``, ``_10``, ``_25``, ``_75``,
     ``_90`` and ``{key}_item_price_M_avg``.
-    """
-    return group_month_stats_from_histogram(line_histogram(daily), key)
-
-
-def group_month_stats_from_histogram(hist: DataFrame, key: str) -> DataFrame:
-    """:func:`group_month_stats` from :func:`line_histogram` buckets.
-
     Buckets are merged to (month, key, count value), then every statistic is
     derived in one more pass; no group's lines are ever gathered.
     """
@@ -181,11 +178,17 @@ def stat_columns(key: str) -> list[str]:
 
 
 def panel_group_stats(panel: DataFrame, shop_stats: DataFrame, item_stats: DataFrame,
-                      category_stats: DataFrame) -> DataFrame:
-    """Attach the three monthly statistics tables to every panel row, 0 if none."""
+                      category_stats: DataFrame, broadcast_shops: bool = False) -> DataFrame:
+    """Attach the three monthly statistics tables to every panel row, 0 if none.
+
+    Category statistics have a row per month and label of a fixed list and are
+    broadcast, so the few labels never decide where panel rows go.  The caller
+    says whether the shop list is small enough for the same.
+    """
     out = panel
     for key, table in zip(GROUP_KEYS, (shop_stats, item_stats, category_stats)):
-        out = out.join(table, ["date_block_num", key], "left")
+        small = key == "category" or (key == "shop_id" and broadcast_shops)
+        out = out.join(F.broadcast(table) if small else table, ["date_block_num", key], "left")
     stat_cols = [c for key in GROUP_KEYS for c in stat_columns(key)]
     return out.select(*panel.columns,
                       *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in stat_cols])

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salecast.functions import dates, stats
+from salecast.functions import dates, shops, stats
 from salecast.operators.cleaning import (
     MAX_DAILY_COUNT, PARSED_CTE, PRICE_LIMIT, SALES_COLUMNS,
 )
 from salecast.operators.dimensions import ENRICHED_SALES_CTES
 from salecast.operators.features import FEATURES_CTES
-from salecast.operators.panel import PANEL_CTES
+from salecast.operators.panel import PANEL_CTES, SUM_CLIP
 
 BOX_SERIES = ("returns", "sales", "prices")
 HISTOGRAM_BINS = 10
@@ -127,36 +127,29 @@ def box_stats(sales: DataFrame) -> DataFrame:
     """Quartiles, 1.5 x IQR fences, whiskers and outlier counts of three series.
 
     The series are returned counts (below 0), sold counts (above 0) and all
-    non-null prices.  Exact quartiles come from value histograms; whiskers and
-    outliers from a second pass over the same histograms with the fences.
+    non-null prices.  Exact quartiles come from value histograms whose values are
+    spread over all tasks; whiskers and outliers from a second pass over them.
     """
     cnt, price = F.col("item_cnt_day"), F.col("item_price")
-    entries = F.array(
-        F.struct(F.lit("returns").alias("series"), F.when(cnt < 0, cnt).alias("v")),
-        F.struct(F.lit("sales").alias("series"), F.when(cnt > 0, cnt).alias("v")),
-        F.struct(F.lit("prices").alias("series"), price.alias("v")))
-    values = (sales.select(F.explode(entries).alias("e"))
-              .select("e.series", "e.v").where(F.col("v").isNotNull()))
-    hist = values.groupBy("series", "v").agg(F.count(F.lit(1)).alias("_w"))
-    quart = stats.percentiles_from_histogram(
-        hist, ["series"], "v", "_w", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-        extra_aggs=[F.sum("_w").alias("n")])
-    fenced = quart.select("series", "n", "q1", "median", "q3",
-                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    # One row per series: at most three rows.
-    tails = (hist.join(F.broadcast(fenced.select("series", "_lo", "_hi")), "series")
-             .groupBy("series").agg(
-                 F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
-                 F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),
-                 F.coalesce(F.sum(F.when((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi")),
-                                         F.col("_w"))), F.lit(0)).alias("outliers")))
-    names = sales.sparkSession.createDataFrame([(s,) for s in BOX_SERIES], "series string")
-    return (names.join(fenced, "series", "left").join(tails, "series", "left")
-            .select("series", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                    "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                    F.when(F.col("n").isNull(), F.lit(None)).otherwise(
-                        F.col("outliers")).cast("long").alias("outliers")))
+    series = {"returns": F.when(cnt < 0, cnt), "sales": F.when(cnt > 0, cnt), "prices": price}
+    rows = []
+    for name in BOX_SERIES:
+        hist = (sales.select(series[name].alias("v")).where("v IS NOT NULL")
+                .groupBy("v").agg(F.count(F.lit(1)).alias("_w")))
+        quarter = stats.global_percentiles(hist, "v", "_w", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        if quarter["q1"] is None:
+            rows.append((name, 0, None, None, None, None, None, None))
+            continue
+        spread = 1.5 * (quarter["q3"] - quarter["q1"])
+        low, high = quarter["q1"] - spread, quarter["q3"] + spread
+        v, inside = F.col("v"), F.col("v").between(low, high)
+        n, lower, upper, outliers = hist.agg(
+            F.sum("_w"), F.min(F.when(v >= low, v)), F.max(F.when(v <= high, v)),
+            F.coalesce(F.sum(F.when(~inside, F.col("_w"))), F.lit(0))).first()
+        rows.append((name, n, *quarter.values(), lower, upper, outliers))
+    return sales.sparkSession.createDataFrame(rows, (
+        "series string, n long, q1 double, median double, q3 double, lower_whisker double, "
+        "upper_whisker double, outliers long"))
 
 
 def price_histogram(sales: DataFrame, condition: Column | str | None = None,
@@ -198,10 +191,18 @@ def price_history(typed: DataFrame, item_id: int = 1, month: int = 4) -> DataFra
             .groupBy("sale_date", "item_price").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def pair_sales_series(panel: DataFrame, shop_id: int = 31, item_id: int = 1) -> DataFrame:
-    """One pair's clipped monthly unit sums over the months it is in the grid."""
-    return (panel.where((F.col("shop_id") == shop_id) & (F.col("item_id") == item_id))
-            .select("date_block_num", "item_cnt_M_sum"))
+def pair_sales_series(clean_remapped: DataFrame, shop_id: int = 31, item_id: int = 1) -> DataFrame:
+    """One pair's clipped monthly unit sums over the months it is in the grid.
+
+    A pair is in the grid of a month when its shop sold anything and its item
+    sold anywhere, so only the lines of that shop or that item are read.
+    """
+    of_shop, of_item = F.col("shop_id") == shop_id, F.col("item_id") == item_id
+    sold = F.coalesce(F.sum(F.when(of_shop & of_item, F.col("item_cnt_day"))), F.lit(0.0))
+    return (clean_remapped.where(of_shop | of_item).groupBy("date_block_num")
+            .agg(F.max(of_shop).alias("_shop"), F.max(of_item).alias("_item"),
+                 F.least(F.greatest(sold, F.lit(SUM_CLIP[0])), F.lit(SUM_CLIP[1])).alias("item_cnt_M_sum"))
+            .where("_shop AND _item").select("date_block_num", "item_cnt_M_sum"))
 
 
 def shop_revenue_trend(deltas: DataFrame, shops: Sequence[int] = (2, 10, 25),
@@ -260,13 +261,57 @@ def shop_activity(sales: DataFrame) -> DataFrame:
         F.count_distinct("date_block_num").cast("int").alias("active_months"))
 
 
-def city_month_sales(enriched: DataFrame) -> DataFrame:
-    """Units, revenue and distinct shops per city and month."""
-    return enriched.groupBy("city", "date_block_num").agg(
+def city_month_sales(clean: DataFrame, shop_cities: DataFrame) -> DataFrame:
+    """Units, revenue and distinct shops per city and month.
+
+    Lines are summed up per shop as sent before they meet the shop list, whose
+    city belongs to that id; alias ids are merged afterwards.
+    """
+    by_shop = clean.groupBy("shop_id", "date_block_num").agg(
         F.sum("item_cnt_day").alias("units"),
-        F.coalesce(F.sum(F.col("item_price") * F.col("item_cnt_day")), F.lit(0.0))
-        .alias("revenue"),
-        F.count_distinct("shop_id").alias("shops"))
+        F.sum(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"))
+    return (by_shop.join(shop_cities.select("shop_id", "city"), "shop_id", "left")
+            .groupBy("city", "date_block_num").agg(
+                F.sum("units").alias("units"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+                F.count_distinct(shops.remap_shop_id(F.col("shop_id"))).alias("shops")))
+
+
+def price_change_events(clean: DataFrame) -> DataFrame:
+    """Modal price and units of each item and month sold, beside those of the last such month.
+
+    Months with returns alone are left out.  An item's first month has no
+    earlier one to compare with.
+    """
+    keys = ["item_id", "date_block_num"]
+    priced = clean.groupBy(*keys, "item_price").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("item_cnt_day").alias("_units"),
+        F.max(F.col("item_cnt_day") > 0).alias("_sold"))
+    common = F.max_by("item_price", F.when(F.col("item_price").isNotNull(),
+                                           F.struct("_rows", -F.col("item_price"))))
+    months = (priced.groupBy(*keys).agg(common.alias("price"), F.sum("_units").alias("units"),
+                                        F.max("_sold").alias("_sold"))
+              .where("_sold").drop("_sold"))
+    before = Window.partitionBy("item_id").orderBy("date_block_num")
+    change = F.col("price") - F.col("previous_price")
+    return (months.withColumns({
+        "previous_month": F.lag("date_block_num").over(before),
+        "previous_price": F.lag("price").over(before), "previous_units": F.lag("units").over(before)})
+        .withColumns({"price_change": change, "relative_change": F.try_divide(change, F.col("previous_price"))}))
+
+
+def shop_item_return_rates(clean_remapped: DataFrame) -> DataFrame:
+    """Sold and returned units per shop, item and month, and whether most of the pair's sales came back."""
+    count = F.col("item_cnt_day")
+    pair = Window.partitionBy("shop_id", "item_id")
+
+    def total(part: Column) -> Column:
+        return F.coalesce(F.sum(F.when(part > 0, part)), F.lit(0.0))
+
+    return (clean_remapped.groupBy("shop_id", "item_id", "date_block_num")
+            .agg(total(count).alias("sold_units"), total(-count).alias("returned_units"))
+            .withColumn("return_rate", F.try_divide("returned_units", "sold_units"))
+            .withColumn("mostly_reversed",
+                        F.sum("returned_units").over(pair) > 0.5 * F.sum("sold_units").over(pair)))
 
 
 def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ from salecast.operators import (
 from salecast.plans import ensemble, incremental, modeling, tuning
 from salecast.plans.retail import RetailData
 from salecast.sources import schemas, store
-from salecast.sources.tables import RetailTables, read_stream
+from salecast.sources.tables import RetailTables, read_stream, table_path
 from salecast.streaming import ingest as stream_ingest
 from salecast.streaming import monthly as stream_monthly
 
@@ -41,8 +41,12 @@ def impute_price_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed, outlier-filtered, price-repaired daily lines."""
-    return RetailData(spark, base_dir).clean
+    """Parsed, outlier-filtered, price-repaired daily lines, written with their quarantine."""
+    data = RetailData(spark, base_dir)
+    root = store.attempt_dir(store.job_dir(spark, "clean_sales", base_dir))
+    store.write_parquet(data.clean, f"{root}/clean")
+    store.write_parquet(data.quarantine, f"{root}/quarantine")
+    return spark.read.schema(data.clean.schema).parquet(f"{root}/clean")
 
 
 def remap_shop_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,7 +136,8 @@ def monthly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clip_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel sums and means clipped at their 1st and 99th percentiles."""
-    return panel.clip_quantiles(RetailData(spark, base_dir).panel_unclipped)
+    data = RetailData(spark, base_dir)
+    return panel.clip_quantiles(data.panel_unclipped, data.monthly)
 
 
 def shop_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,7 +270,7 @@ def calendar_count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar attributes of every month index of the frame."""
-    return features.calendar_features(RetailData(spark, base_dir).combined)
+    return features.calendar_features(RetailData(spark, base_dir).months)
 
 
 def feature_base(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,6 +298,13 @@ def holiday_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- profiling -----------------------------------------------------------------
 
+def holiday_panel_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holiday counts of each row's month, for every row of the monthly frame."""
+    data = RetailData(spark, base_dir)
+    return holidays.holiday_panel_features(
+        data.combined, holidays.holiday_calendar(data.tables.holidays))
+
+
 def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the feed problems the cleaning rules address."""
     return profiling.anomaly_counts(RetailTables(spark, base_dir).sales)
@@ -335,7 +347,7 @@ def price_history(spark: SparkSession, base_dir: str, item_id: int = 1,
 def pair_sales_series(spark: SparkSession, base_dir: str, shop_id: int = 31,
                       item_id: int = 1) -> DataFrame:
     """One pair's clipped monthly unit sums."""
-    return profiling.pair_sales_series(RetailData(spark, base_dir).panel, shop_id, item_id)
+    return profiling.pair_sales_series(RetailData(spark, base_dir).clean_remapped, shop_id, item_id)
 
 
 def shop_revenue_trend(spark: SparkSession, base_dir: str, shops=(2, 10, 25)) -> DataFrame:
@@ -351,6 +363,16 @@ def category_revenue_trend(spark: SparkSession, base_dir: str,
     return profiling.category_revenue_trend(deltas, labels)
 
 
+def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modal price of each item and month sold, and its change since the last one."""
+    return profiling.price_change_events(RetailData(spark, base_dir).clean)
+
+
+def shop_item_return_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned over sold units per shop, item and month."""
+    return profiling.shop_item_return_rates(RetailData(spark, base_dir).clean_remapped)
+
+
 def approx_active_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate active shops and items per month."""
     return profiling.approx_active_counts(RetailData(spark, base_dir).clean_remapped)
@@ -373,7 +395,8 @@ def shop_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, revenue and shops per city and month."""
-    return profiling.city_month_sales(RetailData(spark, base_dir).enriched)
+    data = RetailData(spark, base_dir)
+    return profiling.city_month_sales(data.clean, data.shop_cities)
 
 
 def sample_panel_rows(spark: SparkSession, base_dir: str, n: int = 10,
@@ -426,19 +449,21 @@ def incremental_panel_update(spark: SparkSession, base_dir: str,
 
 
 # -- models ----------------------------------------------------------------------
-# The model jobs run MLlib boosting with a reduced round budget so a
-# whole run fits in minutes; the library functions in ``modeling``, ``tuning``
-# and ``ensemble`` default to the full settings.
+# Each fit runs the full number of boosting rounds: minutes for a model, hours
+# for a search.  Finished models and trials are stored and reused.
 
-QUICK_SETTINGS = modeling.GbtSettings(rounds=20)
-QUICK_GRID = {**tuning.DEFAULT_GRID, "rounds": (1, 2, 4, 8)}
-QUICK_SAMPLED_ROUNDS = (1, 4)
 MODEL_TABLE_VERSION = "1"
 
 
+def _table_version(spark: SparkSession, base_dir: str) -> str:
+    """Changes with the stored layout and with any file of the input tables."""
+    paths = [table_path(spark, base_dir, name) for name in schemas.BY_TABLE]
+    return f"{MODEL_TABLE_VERSION}:{store.input_version(spark, paths)}"
+
+
 def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model table, written once per input before any training reads it."""
-    root = store.job_dir(spark, "model_table", base_dir, MODEL_TABLE_VERSION)
+    root = store.job_dir(spark, "model_table", base_dir, _table_version(spark, base_dir))
     done = sorted(c["path"] for c in store.commits(spark, f"{root}/commits"))
     if not done:
         path = store.attempt_dir(f"{root}/table")
@@ -468,7 +493,7 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDATION_MONTH,
-              settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+              settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Fit one model on months before ``cutoff``; one summary row, model stored."""
     assembled = _assembled(spark, base_dir)
     train = assembled.months_before(cutoff)
@@ -484,7 +509,7 @@ def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDAT
 
 
 def predict_sales(spark: SparkSession, base_dir: str,
-                  settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+                  settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Fit on months 0-32 and predict every validation and forecast row."""
     assembled = _assembled(spark, base_dir)
     model = modeling.fit(assembled, assembled.months_before(modeling.VALIDATION_MONTH), settings)
@@ -493,14 +518,14 @@ def predict_sales(spark: SparkSession, base_dir: str,
 
 
 def ensemble_backtest(spark: SparkSession, base_dir: str,
-                      settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+                      settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """One model per cutoff 22-33 with its validation RMSE; forecasts stored."""
-    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
     return ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
 
 
 def forecast_submission(spark: SparkSession, base_dir: str,
-                        settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+                        settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Raw tables to the averaged next-month submission, written as CSV.
 
     Writes the quarantine of malformed-date lines and the model table, fits (or
@@ -509,7 +534,7 @@ def forecast_submission(spark: SparkSession, base_dir: str,
     finished model.
     """
     data = RetailData(spark, base_dir)
-    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
     run = store.attempt_dir(f"{root}/runs")
     store.write_parquet(data.quarantine, f"{run}/quarantine")
     ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
@@ -519,21 +544,21 @@ def forecast_submission(spark: SparkSession, base_dir: str,
             .csv(f"{run}/submission"))
 
 
-def grid_search(spark: SparkSession, base_dir: str, grid: dict = QUICK_GRID) -> DataFrame:
+def grid_search(spark: SparkSession, base_dir: str, grid: dict = tuning.DEFAULT_GRID) -> DataFrame:
     """Cross-validated grid search; the best setting refitted and held out."""
     return tuning.grid_search(spark, _assembled(spark, base_dir), grid)
 
 
 def sampled_search(spark: SparkSession, base_dir: str, trials: int = tuning.TRIALS,
-                   rounds_choices=QUICK_SAMPLED_ROUNDS) -> DataFrame:
+                   rounds_choices=tuning.SAMPLED_ROUNDS) -> DataFrame:
     """Seeded sampled search over boosted-tree settings."""
     return tuning.sampled_search(spark, _assembled(spark, base_dir), trials, rounds_choices)
 
 
 def pair_forecast_spread(spark: SparkSession, base_dir: str,
-                         settings: modeling.GbtSettings = QUICK_SETTINGS) -> DataFrame:
+                         settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Spread of the twelve cutoff forecasts behind each requested ID's value."""
     data = RetailData(spark, base_dir)
-    root = store.job_dir(spark, "ensemble", base_dir, MODEL_TABLE_VERSION, settings)
+    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
     ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
     return ensemble.forecast_spread(spark, root, data.pair_keys)

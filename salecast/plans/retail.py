@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salecast.functions import sizing
 from salecast.operators import cleaning, dimensions, features, forecast, panel
@@ -106,7 +107,7 @@ class RetailData:
         """The panel with group statistics (persisted: the latest-row lookup and
         the stacked frame both read it)."""
         return (panel.panel_group_stats(self.panel, self.shop_stats, self.item_stats,
-                                        self.category_stats)
+                                        self.category_stats, self.small_shop_list)
                 .persist(StorageLevel.MEMORY_AND_DISK))
 
     # -- forecast month and combined frame --------------------------------
@@ -132,6 +133,19 @@ class RetailData:
         return forecast.combined_monthly_frame(self.panel_stats, self.forecast_rows,
                                                self.shop_cities)
 
+    @cached_property
+    def months(self) -> DataFrame:
+        """Distinct month indexes of the combined frame, without building it.
+
+        A history month is there if any of its shops is in the shop list, the
+        forecast month if any requested shop is.
+        """
+        known = self.shop_cities.select("shop_id")
+        history = self.monthly.select("date_block_num", "shop_id").distinct()
+        wanted = self.pair_keys.select(
+            F.lit(forecast.FORECAST_MONTH).cast("int").alias("date_block_num"), "shop_id").distinct()
+        return history.union(wanted).join(known, "shop_id", "left_semi").select("date_block_num").distinct()
+
     # -- features ---------------------------------------------------------
     @cached_property
     def framed(self) -> DataFrame:

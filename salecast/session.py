@@ -1,13 +1,14 @@
 """Spark session helpers.
 
-Jobs never create their own scratch space on a machine-local disk: lineage is
-cut in the folder the cluster names in ``spark.checkpoint.dir``.  Only when that
-setting is absent (a laptop or a test) does :func:`checkpoint_root` fall back to
-a folder the caller passes in.
+Jobs never create their own scratch space on a machine-local disk: what they
+store lies in the folder that the cluster names in ``spark.checkpoint.dir``
+(see :func:`work_root`).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -38,35 +39,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder for checkpoints and stored intermediate tables.
-
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset the
-    ``fallback`` folder becomes the checkpoint directory; on a cluster the
-    setting must name shared storage, so a missing setting without a fallback
-    is an error.
-    """
-    root = (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-            or spark.conf.get(CHECKPOINT_CONF, None))
-    if not root:
-        if fallback is None:
-            raise ValueError(
-                f"{CHECKPOINT_CONF} is not set; pass a shared folder as fallback")
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job stores (typed feeds, panels, models).
 
-    ``spark.checkpoint.dir`` when the cluster names one, else a folder inside
-    the session's warehouse directory, which is also where managed tables live.
+    ``spark.checkpoint.dir`` when the cluster names one.  A local session without
+    it stores under its warehouse directory; on a cluster that folder would be
+    one machine's own disk, so a missing setting is an error there.
     """
-    root = (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-            or spark.conf.get(CHECKPOINT_CONF, None))
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", context.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/salecast_work"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd_checkpoints")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root.rstrip("/") + "/rdd_checkpoints")
     return root.rstrip("/")

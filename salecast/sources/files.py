@@ -1,18 +1,13 @@
-"""File sources and sinks besides Parquet: CSV feeds, Feather dimensions, submission CSV.
+"""File sources and sinks besides Parquet: CSV feeds, indexed CSV lists, submission CSV.
 
 * Sales and forecast-pair CSV files are read with a header and the declared
   schema (no inference).
 * A CSV whose first column is an unnamed row index (``,date,h_name,h_type``)
   is read with that column named ``_idx`` and optionally dropped.
-* Feather (Arrow IPC) dimension files are listed with Spark's ``binaryFile``
-  source and decoded by executors with pyarrow in ``mapInArrow``: one task per
-  file, nothing read on the driver.
 """
 
 from __future__ import annotations
 
-import io
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,25 +46,6 @@ def read_holidays_csv(spark: SparkSession, path: str, drop_index: bool = False)
     return read_indexed_csv(spark, path, schemas.HOLIDAYS, drop_index)
 
 
-def read_feather(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Feather files under ``path`` decoded on executors into ``schema``."""
-    names = [f.name for f in schema.fields]
-
-    def decode(batches):
-        import pyarrow as pa
-        import pyarrow.feather as feather
-
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                table = feather.read_table(io.BytesIO(content)).select(names)
-                for piece in table.to_batches():
-                    yield pa.RecordBatch.from_arrays(
-                        [piece.column(i) for i in range(len(names))], names=names)
-
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(decode, schema)
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write new CSV files with a header and no index column; one file only when asked.
 

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salecast import __version__
 from salecast.session import work_root
@@ -31,6 +32,17 @@ def job_dir(spark: SparkSession, job: str, *keys) -> str:
     return f"{work_root(spark)}/salecast/{job}/{digest}"
 
 
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when any file under ``paths`` is added, removed or rewritten.
+
+    Reads the files' paths, lengths and modification times, not their contents.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    count, total = files.agg(F.count("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 def attempt_dir(base: str, label: str = "run") -> str:
     """A new, unique folder under ``base`` for one write attempt."""
     return f"{base}/{label}-{uuid.uuid4().hex}"
@@ -54,14 +66,8 @@ def commits(spark: SparkSession, folder: str) -> list[dict]:
     """All commit markers recorded under ``folder`` (few rows: one per write)."""
     try:
         rows = spark.read.option("recursiveFileLookup", True).json(folder).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.asDict() for r in rows]
-
-
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored Parquet table at ``path``, or None when nothing is stored."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

@@ -8,7 +8,6 @@ reach the Parquet reader for whatever each job selects.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from salecast.sources import schemas
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir``: ``name.parquet`` or ``name``."""
-    base = base_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, place):
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    place = _hadoop_path(spark, path)
+    return _file_system(spark, place).exists(place)
+
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``: ``name.parquet``, or else ``name``."""
+    candidate = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(spark, candidate) else candidate.removesuffix(".parquet")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one retail table with its declared schema."""
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(spark, base_dir, name))
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
@@ -40,10 +50,10 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(schemas.BY_TABLE[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return (reader.option("pathGlobFilter", os.path.basename(path))
-                .parquet(os.path.dirname(path)))
+    path = table_path(spark, base_dir, name)
+    place = _hadoop_path(spark, path)
+    if _file_system(spark, place).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(str(place.getParent()))
     return reader.parquet(path)
 
 

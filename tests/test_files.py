@@ -35,11 +35,3 @@ def test_indexed_csv_with_quoted_tags(spark, scratch):
     assert [r.h_type for r in rows] == ["National holiday", "National holiday, Orthodox"]
     assert files.read_holidays_csv(spark, path, drop_index=True).columns == [
         "date", "h_name", "h_type"]
-
-
-def test_feather_dimension_round_trip(spark, scratch):
-    shops = RetailTables(spark, data_dir("sf0.001")).shops
-    table = pa.Table.from_pandas(shops.toPandas(), preserve_index=False)
-    feather.write_feather(table, f"{scratch}/shops.feather")
-    back = files.read_feather(spark, f"{scratch}/shops.feather", schemas.SHOPS)
-    assert _multiset(back) == _multiset(shops)

@@ -36,12 +36,9 @@ def test_predictions_are_finite_and_repeatable(spark, assembled):
     assert a == b and all(math.isfinite(r[3]) for r in a)
 
 
-def test_registered_settings_beat_the_mean_at_query_scale(spark, assembled_sf001):
-    # The law is checked on sf0.01, the scale the registered model jobs run at:
-    # on the 24-item sf0.001 set a rate-0.3 model overfits after a few rounds.
-    from salecast.plans.jobs import QUICK_SETTINGS
-
-    model = modeling.fit(assembled_sf001, assembled_sf001.months_before(33), QUICK_SETTINGS)
+def test_twenty_rounds_beat_the_mean(spark, assembled_sf001):
+    # Checked on sf0.01: on the 24 items of sf0.001 the model overfits after a few rounds.
+    model = modeling.fit(assembled_sf001, assembled_sf001.months_before(33), modeling.GbtSettings(rounds=20))
     got = modeling.rmse(model.transform(assembled_sf001.month(33)))
     assert got < _mean_baseline_rmse(assembled_sf001, 33)
 
