@@ -8,6 +8,9 @@ Scale notes.  Daily lines are collapsed once to pair-month sums
 and the grid come from that much smaller table.  The grid pairs keys that share
 only a month, so the shop side (bounded by shops x months) is broadcast after a
 size check, and otherwise the item side is salted (:mod:`salecast.functions.sizing`).
+The grid is hashed on ``item_id`` once; monthly sums, item labels and item
+statistics are hashed alike and join it in place, which needs the setting
+:data:`salecast.session.CO_PARTITION_CONF` at ``false``.
 Group percentiles are exact and computed from value histograms, so the flagship
 shop or the best-selling item never has to fit in one task.
 """
@@ -84,7 +87,8 @@ def monthly_grid(sold: DataFrame) -> DataFrame:
     of the active lines (daily lines or the monthly sums).
     """
     shops_m = sold.select("date_block_num", "shop_id").distinct()
-    items_m = sold.select("date_block_num", "item_id").distinct()
+    # The grid keeps this partitioning, so what is joined to it later moves and it doesn't.
+    items_m = sold.select("date_block_num", "item_id").distinct().repartition("item_id")
     return (sizing.expand_by_key(shops_m, items_m, ["date_block_num"])
             .select(*KEYS))
 
@@ -97,7 +101,8 @@ def _clip(col, bounds):
 def zero_filled_panel(monthly: DataFrame) -> DataFrame:
     """Grid rows with the monthly sums, 0 where the pair did not sell; unclipped."""
     grid = monthly_grid(monthly)
-    sums = monthly.select(*KEYS, "item_cnt_M_sum", "item_cnt_M_avg", "item_price_M_avg")
+    sums = (monthly.select(*KEYS, "item_cnt_M_sum", "item_cnt_M_avg", "item_price_M_avg")
+            .repartition("item_id"))
     return grid.join(sums, KEYS, "left").select(
         *KEYS,
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
@@ -188,7 +193,8 @@ def panel_group_stats(panel: DataFrame, shop_stats: DataFrame, item_stats: DataF
     out = panel
     for key, table in zip(GROUP_KEYS, (shop_stats, item_stats, category_stats)):
         small = key == "category" or (key == "shop_id" and broadcast_shops)
-        out = out.join(F.broadcast(table) if small else table, ["date_block_num", key], "left")
+        table = F.broadcast(table) if small else table.repartition(key)
+        out = out.join(table, ["date_block_num", key], "left")
     stat_cols = [c for key in GROUP_KEYS for c in stat_columns(key)]
     return out.select(*panel.columns,
                       *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in stat_cols])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salecast.functions import sizing
 from salecast.operators import cleaning, dimensions, features, forecast, panel
+from salecast.session import CO_PARTITION_CONF
 from salecast.sources.tables import FrameTables, RetailTables
 
 
@@ -26,6 +27,7 @@ class RetailData:
     def __init__(self, spark: SparkSession, base_dir: str | None = None,
                  tables: FrameTables | None = None):
         self.spark = spark
+        spark.conf.set(CO_PARTITION_CONF, "false")  # also in sessions that callers bring
         self.base_dir = base_dir
         self.tables = tables if tables is not None else RetailTables(spark, base_dir).frames()
 

@@ -12,6 +12,8 @@ import re
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# At "false", tables hashed on some of their join keys are joined without a new shuffle.
+CO_PARTITION_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -4,6 +4,7 @@ column pruning at the scan, one exchange for the pair and item windows."""
 import contextlib
 import io
 
+from salecast.operators import panel
 from salecast.plans.retail import RetailData
 from salecast.sources.tables import RetailTables
 from support import data_dir
@@ -42,3 +43,20 @@ def test_feature_windows_add_no_shuffle_beyond_the_item_exchange(spark):
     assert "hashpartitioning(item_id" in framed_plan
     plan = _plan(data.feature_base)
     assert "hashpartitioning(shop_id, item_id" not in plan
+
+
+def test_panel_is_never_shuffled(spark):
+    data = RetailData(spark, data_dir("sf0.1"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only broadcasts that are asked for
+    try:
+        joined = panel.panel_group_stats(data.panel, data.shop_stats, data.item_stats,
+                                         data.category_stats, data.small_shop_list)
+        node = joined._jdf.queryExecution().executedPlan().inputPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    side = []  # operators that the panel's rows pass, from the last one down to the item list
+    while node.children().size():
+        side.append(node.nodeName())
+        node = node.children().apply(0)
+    assert sum("Join" in name for name in side) == 6
+    assert not any("Join" in name for name in side[side.index("Exchange"):])
