@@ -33,7 +33,10 @@ def chunk_ends(lines: list[bytes], window: int = WINDOW_LINES, min_lines: int =
     the window's end, so moving on by a line costs the same for any window.
     """
     mask = (1 << 64) - 1
-    turn = lambda value, by: ((value << by) | (value >> (64 - by))) & mask
+
+    def turn(value: int, by: int) -> int:
+        return ((value << by) | (value >> (64 - by))) & mask
+
     hashes = [xxhash.xxh64_intdigest(line) for line in lines]
     ends, start, rolling = [], 0, 0
     for i, value in enumerate(hashes):
