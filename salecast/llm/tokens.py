@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # White space before a space: the tokenizer treats such runs as one, so these texts stay whole.
 _RUNS = r"[\s\x0b\x1c-\x1f\x85\p{Z}] "
 # Words remembered between batches of a task.
-_MEMORY_WORDS = 300_000
+MEMORY_WORDS = 700_000
 
 
 def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -35,48 +35,55 @@ class WordTokenizer:
         self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.leads[number] = token.startswith("Ġ")  # how the vocabulary writes a space
-        self.memory: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        # Ids of all remembered words in a row, where each word's begin, and each word's number.
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.numbers: dict[str, int] = {}
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word with a space before it."""
-        missing = [w for w in words if w not in self.memory]
-        found = {w: self.encode(" " + w) for w in missing if not w or w[-1].isspace()}
-        missing = [w for w in missing if w not in found]
-        for at in range(0, len(missing), 5000):
-            part = missing[at:at + 5000]
-            ids = self.encode(" " + " ".join(part))
-            # Only a word's first token can begin with a space.
-            found.update(zip(part, np.split(ids, np.flatnonzero(self.leads[ids])[1:])))
-        if len(self.memory) + len(found) > _MEMORY_WORDS:
-            known = [self.memory[w] if w in self.memory else found[w] for w in words]
-            self.memory = dict(list(found.items())[:_MEMORY_WORDS])
-            return known
-        self.memory.update(found)
-        return [self.memory[w] for w in words]
+    def remember(self, words: list[str]) -> np.ndarray:
+        """Numbers of the words, each encoded with a space before it."""
+        missing = [w for w in words if w not in self.numbers]
+        if len(self.numbers) + len(missing) > MEMORY_WORDS:
+            self.forget()
+            missing = words
+        # A run of spaces is one token, so words that would lengthen it are encoded alone.
+        plain = [w for w in missing if w and not w[-1].isspace()]
+        alone = [w for w in missing if not w or w[-1].isspace()]
+        parts = [self.encode(" " + " ".join(plain[i:i + 5000])) for i in range(0, len(plain), 5000)]
+        # Only a word's first token can begin with a space.
+        starts = [at + np.flatnonzero(self.leads[ids]) for at, ids in
+                  zip(np.cumsum([0] + [len(x) for x in parts]), parts)]
+        parts += [self.encode(" " + w) for w in alone]
+        known = len(self.ids)
+        self.ids = np.concatenate([self.ids, *parts])
+        ends = known + np.cumsum([sum(map(len, parts[:len(starts)]))] + [len(x) for x in parts[len(starts):]])
+        self.starts = np.concatenate([self.starts[:-1], *[known + x for x in starts], ends])
+        self.numbers.update(zip(plain + alone, range(len(self.numbers), len(self.numbers) + len(missing))))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (and the last one's end)."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, _RUNS).to_numpy(zero_copy_only=False)
-        lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
+        whole = pa.array(pc.match_substring_regex(texts, _RUNS).to_numpy(zero_copy_only=False))
+        lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         firsts = np.cumsum(counts) - counts
         pieces = lists.flatten()
         coded = pieces.dictionary_encode()
-        vocabulary = self.words(coded.dictionary.to_pylist())
-        codes = coded.indices.to_numpy().astype(np.int64)
+        codes = self.remember(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         # First pieces have no space before them; texts kept whole are a first piece alone.
         heads = [self.encode(t) if t else np.empty(0, np.uint32) for t in
-                 pc.if_else(pa.array(whole), texts, pieces.take(pa.array(firsts))).to_pylist()]
-        codes[firsts] = len(vocabulary) + np.arange(len(heads))
-        vocabulary += heads
-        sizes = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
-        flat = np.concatenate(vocabulary)
-        lengths = sizes[codes]
+                 pc.if_else(whole, texts, pieces.take(pa.array(firsts))).to_pylist()]
+        flat = np.concatenate([self.ids, *heads])
+        starts = np.concatenate([self.starts, len(self.ids) + np.cumsum([len(x) for x in heads])])
+        codes[firsts] = len(self.starts) - 1 + np.arange(len(heads))
+        lengths = np.diff(starts)[codes]
         ends = np.cumsum(lengths)
-        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - lengths)
-        ids = flat[np.repeat(shift, lengths) + np.arange(ends[-1])]
-        return ids, np.concatenate(([0], ends[np.cumsum(counts) - 1]))
+        places = np.repeat(starts[codes] - (ends - lengths), lengths)
+        places += np.arange(len(places))
+        return flat[places], np.concatenate(([0], ends[np.cumsum(counts) - 1]))
