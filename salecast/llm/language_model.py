@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.llm.common import (
@@ -32,7 +32,11 @@ MIN_COUNT = 2
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Entries of the model that every task holds.
-FREQUENT = 1_000_000
+FREQUENT = 500_000
+# Size of the filter that spares lookups of n-grams the model doesn't hold: 2 ** 27 bits, 16 MB.
+FILTER_BITS = 27
+# Text handled at once; its n-grams take a hundred times as much memory.
+SLICE_BYTES = 1_500_000
 
 END = np.uint64(0x5851F42D4C957F2D)
 GRAMS = "order int, context long, suffix long, n long"
@@ -77,7 +81,7 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 for length, (contexts, suffixes, keys) in enumerate(
                         token_grams(part.column("text"), order)[1], 1):
                     _, at, n = np.unique(keys, return_index=True, return_counts=True)
@@ -147,11 +151,11 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
                                              for r in range(1, DISCOUNTED + 2)]), 1):
             factor = F.when(F.col("n") == r, value).otherwise(factor)
         # One occurrence more than counted always leaves something to back off to.
-        grams = checkpointed(
-            table.filter(F.col("order") == length).select("context", "suffix", "n")
-            .mapInArrow(with_keys, "context long, suffix long, n long, key long")
-            .join(contexts, "context").join(level.select(F.col("key").alias("suffix"), F.col("p").alias("low")), "suffix")
-            .select("context", "key", "n", "low", (factor * F.col("n") / (F.col("total") + 1)).alias("p")))
+        # Cheaper to join twice than to keep: there are nearly as many n-grams as words.
+        grams = (table.filter(F.col("order") == length).select("context", "suffix", "n")
+                 .mapInArrow(with_keys, "context long, suffix long, n long, key long").join(contexts, "context")
+                 .join(level.select(F.col("key").alias("suffix"), F.col("p").alias("low")), "suffix")
+                 .select("context", "key", "n", "low", (factor * F.col("n") / (F.col("total") + 1)).alias("p")))
         weights = checkpointed(grams.groupBy("context").agg(
             F.log10((1 - F.sum("p")) / F.greatest(1 - F.sum("low"), F.lit(1e-12))).alias("weight")))
         row = weights.filter(F.col("context") == first).first()
@@ -186,6 +190,20 @@ def frequent_entries(model: DataFrame, most: int = FREQUENT) -> pa.Table:
             .sort_by("key"))
 
 
+def key_filter(model: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all keys set.
+
+    Keys whose bit is not set are in no entry and needn't be looked up.  The more
+    entries there are the fewer lookups it spares, but it never misses an entry.
+    """
+    place = F.shiftrightunsigned("key", 1).bitwiseAND((1 << FILTER_BITS) - 1)
+    words = (model.select(F.shiftrightunsigned(place, 6).alias("word"), place.bitwiseAND(63).alias("bit"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, cast(bit AS int))")).alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
 def score_texts(documents: DataFrame, model: DataFrame, constants: dict[str, float],
                 order: int = ORDER) -> DataFrame:
     """(id, n_tokens, n_known, base_score, score) for every document of (id, text).
@@ -194,12 +212,12 @@ def score_texts(documents: DataFrame, model: DataFrame, constants: dict[str, flo
     """
     frequent = frequent_entries(model)
     shared = documents.sparkSession.sparkContext.broadcast(
-        [frequent[c].to_numpy() for c in ("key", "score", "base", "known")])
+        [key_filter(model), *[frequent[c].to_numpy() for c in ("key", "score", "base", "known")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *values = shared.value
+        bitmap, keys, *values = shared.value
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 tokens, grams = token_grams(part.column("text"), order)
                 ids = part.column("id").to_numpy()
                 owner = np.repeat(np.arange(len(ids)), tokens)
@@ -210,7 +228,10 @@ def score_texts(documents: DataFrame, model: DataFrame, constants: dict[str, flo
                     held = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
                     for total, value in zip(sums, values):
                         total += np.bincount(owner[held], value[at[held]], len(ids))
-                    yield rows(ids[owner[~held]], wanted[~held])
+                    place = (wanted.view(np.uint64) >> np.uint64(1)) & np.uint64((1 << FILTER_BITS) - 1)
+                    listed = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    ask = listed & ~held
+                    yield rows(ids[owner[ask]], wanted[ask])
                 own = (mix(ids.view(np.uint64)) & ~np.uint64(1)).view(np.int64)
                 yield rows(ids, own, tokens, *sums)
 
@@ -224,7 +245,10 @@ def score_texts(documents: DataFrame, model: DataFrame, constants: dict[str, flo
         run, "id long, key long, tokens long, own_score double, own_base double, own_known long")
     # Most rows only ask for an entry: they are shuffled without the sums.
     asked = found.join(model.select("key", "score", "base", "known"), "key", "left")
-    total = lambda column: F.coalesce(F.sum(F.coalesce(f"own_{column}", column)), F.lit(0))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.coalesce(f"own_{column}", column)), F.lit(0))
+
     return asked.groupBy("id").agg(
         F.sum("tokens").alias("n_tokens"), total("known").cast("long").alias("n_known"),
         total("base").alias("base_score"), total("score").alias("score")).select(
