@@ -78,33 +78,24 @@ def text_statistics(text: Column) -> Column:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Lines of a text as (hash, characters, noise, kin), ignoring case, digits and spacing.
-
-    ``kin`` is the smallest other line hash of the text.  Copies and near copies
-    of a document mostly share it, so counting distinct ``kin`` values counts
-    different documents, and a much-copied document doesn't look like furniture.
-    """
+    """Lines of a text as (hash, characters, noise), ignoring case, digits and spacing."""
     plain = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(
         F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), SPACES, " ")))
-    hashed = F.transform(F.filter(plain, lambda line: line != ""), lambda line: F.struct(
+    return F.transform(F.filter(plain, lambda line: line != ""), lambda line: F.struct(
         F.xxhash64(line).alias("hash"), F.length(line).cast("long").alias("chars"),
         (F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
          > MAX_SYMBOL_SHARE * F.length(line)).alias("noise")))
-    return let(hashed, lambda lines: let(
-        F.sort_array(F.array_distinct(F.transform(lines, lambda x: x["hash"]))),
-        lambda ranked: F.transform(lines, lambda x: F.struct(
-            x["hash"].alias("hash"), x["chars"].alias("chars"), x["noise"].alias("noise"),
-            F.coalesce(F.when(x["hash"] == F.get(ranked, F.lit(0)), F.get(ranked, F.lit(1)))
-                       .otherwise(F.get(ranked, F.lit(0))), F.lit(0).cast("long")).alias("kin")))))
 
 
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, hash) of lines that more than ``max_documents`` different documents carry.
 
-    Rows are first reduced to distinct (host, hash, kin) and then counted, both
-    with partial sums before the shuffle, so no host or line gathers in one task.
+    ``content`` is a hash of all lines of a document, so that copies count as one
+    and a much-copied document doesn't look like furniture.  Rows are first
+    reduced to distinct (host, hash, content) and then counted, both with partial
+    sums before the shuffle, so no host or line gathers in one task.
     """
-    return (lines.groupBy("host", "hash", "kin").agg(F.count(F.lit(1)).alias("copies"))
+    return (lines.groupBy("host", "hash", "content").agg(F.count(F.lit(1)).alias("copies"))
             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
             .filter(F.col("documents") > max_documents).select("host", "hash"))
 
@@ -125,7 +116,7 @@ def screen_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
         text_statistics(F.col(text_column)).alias("stats"),
         normalised_lines(F.col(text_column)).alias("lines")))
-    lines = profile.select("id", "host", F.inline("lines"))
+    lines = profile.select("id", "host", F.xxhash64("lines.hash").alias("content"), F.inline("lines"))
     frequent = checkpointed(frequent_lines(lines, max_line_documents))
     removed = (lines.filter(~F.col("noise")).join(broadcast_if_small(frequent), ["host", "hash"], "left_semi")
                .groupBy("id").agg(F.sum("chars").alias("removed_chars")))

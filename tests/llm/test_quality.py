@@ -60,6 +60,13 @@ def test_furniture_depletes_only_pages_that_hold_little_else(spark):
     assert all(got[300 + i] for i in range(30)), "copies of one document are not furniture"
 
 
+def test_pages_that_share_many_lines_count_one_by_one(spark):
+    shared = "\n".join(text_of(1000 * i, 12) for i in range(1, 21))
+    rows = [(i, f"{shared}\n{text_of(50_000 + 100 * i, 5)}", "shop", "", 0) for i in range(60)]
+    got = screen_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == 60 and not any(r.kept for r in got)
+
+
 def test_empty_table(spark):
     assert screen_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
