@@ -10,7 +10,7 @@ document's rate follows from the steps and its own probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 import numpy as np
@@ -35,6 +35,8 @@ TOLERANCE = 0.001
 
 # Shares of tokens in the mix: mostly sound text, little noise, hardly any abuse.
 TARGETS = {"sound": 0.985, "noisy": 0.01, "toxic": 0.005}
+# Domains that may fall short of their share: too little of them is no reason to drop sound text.
+UNWANTED = frozenset({"noisy", "toxic"})
 
 
 def word_count(text: Column) -> Column:
@@ -67,17 +69,21 @@ def one_of_copies(labelled: DataFrame) -> DataFrame:
             .groupBy("kin").agg(F.min_by(F.struct("domain", "terms"), "id").alias("row")).select("row.*"))
 
 
-def term_weights(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
+def term_weights(labelled: DataFrame, targets: Mapping[str, float]) -> tuple[DataFrame, list[float]]:
     """What telling terms (term, w0, w1, ...) add to the domains' log-odds, and where they start.
 
     ``labelled`` has (id, text, domain).  Both a term's presence and its absence
     count, each against the average document.  Ratios that are small or that
     chance could explain are left out.  The counts are partial aggregations.
+    Without labels, domains are taken to be as frequent as their targets.
     """
+    domains, whole = list(targets), sum(targets.values())
     labelled = checkpointed(one_of_copies(labelled))
     sizes = {row["domain"]: row["count"] for row in labelled.groupBy("domain").count().collect()}
-    total = max(1, sum(sizes.values()))
-    shares = [(sizes.get(d, 0) + 0.1) / (total + 0.1 * len(domains)) for d in domains]
+    known = sum(sizes.values())
+    total = max(1, known)
+    shares = [max(1e-9, (sizes.get(d, 0) + 0.1 * len(domains) * targets[d] / whole)
+                  / (known + 0.1 * len(domains))) for d in domains]
     counts = (labelled.select("domain", F.explode("terms").alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n"), *[
                   F.sum((F.col("domain") == d).cast("long")).alias(f"n{i}")
@@ -98,9 +104,9 @@ def term_weights(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, li
             [float(np.log(share)) + (start or 0.0) for share, start in zip(shares, absent)])
 
 
-def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
+def domain_posteriors(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
     """(id, tokens, p0, p1, ...) for every document of (id, text).  Tokens are words."""
-    weights, starts = term_weights(labelled, domains)
+    weights, starts = term_weights(labelled, targets)
     # Inlining first makes both values columns; else the count is taken anew for every term.
     terms = (documents.select("id", F.inline(F.array(F.struct(
         word_count(F.col("text")).alias("tokens"), terms_of(F.col("text")).alias("terms")))))
@@ -109,22 +115,34 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
               .agg(F.max("tokens").alias("tokens"), *[
                   (F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + start).alias(f"s{i}")
                   for i, start in enumerate(starts)]))
-    columns = [F.col(f"s{i}") for i in range(len(domains))]
+    columns = [F.col(f"s{i}") for i in range(len(targets))]
     top = F.greatest(*columns) if len(columns) > 1 else columns[0]
     norm = reduce(Column.__add__, [F.exp(c - top) for c in columns])
     return scores.select("id", "tokens", *[
         (F.exp(c - top) / norm).alias(f"p{i}") for i, c in enumerate(columns)])
 
 
+def wanted_totals(most: np.ndarray, share: np.ndarray, bounded: np.ndarray) -> np.ndarray:
+    """Tokens wanted of each domain, given the most there can be and the shares in the mix.
+
+    The mix is as large as the scarcest domain that isn't ``bounded`` allows.
+    Bounded domains have at most their share of it, and less if there is less.
+    """
+    size = min((t / s for t, s, b in zip(most, share, bounded) if s > 0 and not b), default=0.0)
+    wanted = np.where(bounded, 0.0, size * share)
+    for _ in range(100):  # the bounded domains' share of the whole includes themselves
+        wanted = np.where(bounded, np.minimum(most, share * wanted.sum()), wanted)
+    return wanted
+
+
 def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0,
-              steps: int = STEPS) -> DataFrame:
+              steps: int = STEPS, bounded: list[bool] | None = None) -> DataFrame:
     """Add ``rate`` to (id, tokens, p0, p1, ...), stored or cheap to compute.
 
     Minimises the squared distance between expected domain totals and targets
-    over rates between 0 and ``max_rate``, starting from ``max_rate``.  The total
-    is as large as the scarcest domain allows.  Distances are measured against
-    the sum of the documents' own products, for which a full step never
-    overshoots.  Only the totals, one number per domain, reach the driver.
+    over rates between 0 and ``max_rate``, starting from ``max_rate``.  For the
+    total see :func:`wanted_totals`.  Distances are measured against the sum of
+    the documents' own products, for which a full step never overshoots.  Only the totals, one number per domain, reach the driver.
     """
     k = len(targets)
     tokens = F.col("tokens").cast("double")
@@ -134,14 +152,17 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0,
     products = np.array([x or 0.0 for x in found]).reshape(k, k)
     products += 1e-9 * max(1.0, float(np.trace(products))) * np.eye(k)
     members, wanted = members.withColumn("rate", F.lit(float(max_rate))), None
+    before = np.full(k, np.inf)
     for _ in range(steps):
         totals = np.array([x or 0.0 for x in members.agg(
             *[F.sum(tokens * F.col("rate") * p) for p in part]).first()])
         if wanted is None:
-            wanted = min((t / s for t, s in zip(totals, share) if s > 0), default=0.0) * share
-        gap = totals - wanted
-        if np.abs(gap).sum() <= TOLERANCE * max(1.0, wanted.sum()):
+            wanted = wanted_totals(totals, share, np.array(bounded or [False] * k))
+        gap, size = totals - wanted, max(1.0, wanted.sum())
+        # Targets can be out of reach, as where sound and noisy text look the same.
+        if np.abs(gap).sum() <= TOLERANCE * size or np.abs(totals - before).sum() <= 0.1 * TOLERANCE * size:
             break
+        before = totals
         move = np.linalg.solve(products, gap)
         moved = F.col("rate") - reduce(Column.__add__, [p * float(m) for p, m in zip(part, move)])
         members = checkpointed(members.withColumn("rate", F.least(
@@ -150,12 +171,13 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0,
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                  id_column: str = "doc_id", text_column: str = "text", max_rate: float = 1.0
-                  ) -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text", max_rate: float = 1.0,
+                  at_most: Collection[str] = ()) -> DataFrame:
     """(id, tokens, one probability per domain, rate, copies) of every document.
 
     ``labelled`` has (id, domain) for some documents; other domains than those of
-    ``targets`` and null ones are ignored.  ``copies`` rounds the rate up or down
+    ``targets`` and null ones are ignored.  Targets of the domains in ``at_most``
+    are upper bounds: if these are scarce, the others are kept all the same.  ``copies`` rounds the rate up or down
     by a hash of the id, so that expected totals hold and reruns agree.  Null and
     empty texts have no tokens.  Ids must be unique.
     """
@@ -166,8 +188,9 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[st
     kept = LABELLED_ROWS / max(LABELLED_ROWS, known.count())
     known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(kept * 1_000_000))
     sample = checkpointed(documents.join(F.broadcast(known), "id"))
-    members = checkpointed(domain_posteriors(documents, sample, domains))
-    rated = fit_rates(members, [targets[d] for d in domains], max_rate)
+    members = checkpointed(domain_posteriors(documents, sample, targets))
+    rated = fit_rates(members, [targets[d] for d in domains], max_rate,
+                      bounded=[d in at_most for d in domains])
     chance = F.pmod(F.xxhash64("id", F.lit("mix")), F.lit(1 << 32)) / float(1 << 32)
     return rated.select(
         F.col("id").alias(id_column), "tokens",
@@ -185,4 +208,4 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Domain probabilities and sampling rate of every document."""
     return mix_documents(read_table(spark, sf_dir, "documents"),
-                         labelled_domains(read_table(spark, sf_dir, "labels")), TARGETS)
+                         labelled_domains(read_table(spark, sf_dir, "labels")), TARGETS, at_most=UNWANTED)

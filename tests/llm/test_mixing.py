@@ -34,6 +34,23 @@ def test_expected_totals_meet_the_targets(spark):
     assert got.p_code[[i for i in range(1200) if i % 4 == 2]].min() > 0.8
 
 
+def test_scarce_unwanted_text_does_not_shrink_the_mix(spark):
+    rows, domains = corpus(2, 1200)
+    code = [i for i in range(1200) if i % 4 == 2]
+    rows = [r for r in rows if r[0] % 4 < 2 or r[0] in code[:12]]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    labels = [(i, "news" if i % 4 < 2 else "code") for i, *_ in rows]
+    for known, targets in ((labels, {"news": 0.8, "code": 0.2}), (labels, {"news": 0.995, "code": 0.005}),
+                           ([x for x in labels if x[1] == "news"], {"news": 0.9, "code": 0.1}),
+                           ([], {"news": 0.9, "code": 0.1})):
+        got = mix_documents(documents, spark.createDataFrame(known, "id long, domain string"), targets,
+                            at_most=["code"]).toPandas().set_index("doc_id")
+        news = got[got.index % 4 < 2]
+        assert (news.rate * news.tokens).sum() > 0.97 * news.tokens.sum(), targets
+        if targets["code"] == 0.005:
+            assert (got.rate * got.tokens * got.p_code).sum() < 0.007 * (got.rate * got.tokens).sum()
+
+
 def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "id long, domain string")
     rows = spark.createDataFrame([(1, "a b c", "", 0)], SCHEMA)
