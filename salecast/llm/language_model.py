@@ -1,7 +1,7 @@
 """Scores of a backoff language model with Good-Turing discounts.
 
 The probability of a token after its context is its discounted share of the
-context's occurrences if the n-gram was seen often enough, and otherwise the
+context's occurrences if the n-gram was seen, and otherwise the
 context's backoff weight times the probability after the shorter context.
 Backoff weights make the probabilities of each context add up to one.
 
@@ -27,8 +27,6 @@ from salecast.llm.common import (
 )
 
 ORDER = 2
-# n-grams of two tokens and more are stored from this count on.
-MIN_COUNT = 2
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Entries of the model that every task holds.
@@ -100,8 +98,7 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
             "texts": F.sum(F.when(word & (F.col("suffix") == end), F.col("n")))}
     sums |= {f"{k}-grams seen {r}": F.count(F.when((F.col("order") == k) & (F.col("n") == r), 1))
              for k in range(2, order + 1) for r in range(1, DISCOUNTED + 2)}
-    table = stored(counts.observe(seen, *[column.alias(name) for name, column in sums.items()])
-                   .filter(word | (F.col("n") >= MIN_COUNT)), "ngrams", ["order"])
+    table = stored(counts.observe(seen, *[column.alias(name) for name, column in sums.items()]), "ngrams", ["order"])
     return table, {name: value or 0 for name, value in seen.get.items()}
 
 

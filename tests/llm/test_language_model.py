@@ -33,9 +33,8 @@ class Plain:
                                  for grams in self.counts[1:]]
         self.after = {}
         for grams in self.counts[1:]:
-            for gram, n in grams.items():
-                if n >= 2:
-                    self.after.setdefault(gram[:-1], []).append(gram)
+            for gram in grams:
+                self.after.setdefault(gram[:-1], []).append(gram)
 
     def stored(self, gram):
         n, factors = self.counts[len(gram) - 1][gram], self.factors[len(gram) - 1]
@@ -44,7 +43,7 @@ class Plain:
     def probability(self, gram):
         if len(gram) == 1:
             return (self.counts[0][gram] + 1) / self.outcomes
-        if self.counts[len(gram) - 1][gram] >= 2:
+        if self.counts[len(gram) - 1][gram]:
             return self.stored(gram)
         seen = self.after.get(gram[:-1], [])
         left = 1 - sum(map(self.stored, seen))
