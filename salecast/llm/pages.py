@@ -9,6 +9,7 @@ article's blocks from the rest.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -33,6 +34,17 @@ complementary consent contentinfo cookie cookies disclaimer footer masthead menu
 newsletter notice popup promo promoted related respond share sharing sidebar signup social sponsor sponsored
 subscribe toolbar widget""".split())
 ARTICLE = frozenset("article main".split())
+# Open elements that a start tag ends, as their own end tags may be left out.
+ENDED_BY = {tag: ("p",) for tag in """address article aside blockquote center details dialog dir div dl fieldset
+figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary
+table ul""".split()} | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"),
+    "option": ("option",), "optgroup": ("option", "optgroup"), "td": ("td", "th"), "th": ("td", "th"),
+    "tr": ("tr",), **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr"))}
+# Elements inside which tags don't end such an element further out.
+SHIELDS = {"p": ("table", "td", "th", "button", "object"), "li": ("ul", "ol", "menu", "dir", "table"),
+           **dict.fromkeys(("dt", "dd"), ("dl", "table")), **dict.fromkeys(("option", "optgroup"), ("select", "datalist")),
+           **dict.fromkeys(("td", "th", "tr", "tbody", "thead", "tfoot"), ("table",))}
 
 # Labelled blocks: words, link density, both of the block before, both of the block after, place
 # (-1 furniture, 0 unknown, 1 article), and 1 for text of the article.
@@ -112,10 +124,19 @@ class BlockParser(HTMLParser):
         self.parts: list[str] = []
         self.linked: list[str] = []
         self.open: list[tuple[str, int, int]] = []  # tag, hidden depth, place
+        self.at: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
 
     def place(self) -> int:
         return self.open[-1][2] if self.open else 0
 
+    def end_element(self, tag: str) -> None:
+        """Close the innermost such element and all in it, if one is open."""
+        at = self.at[tag][-1] if self.at[tag] else -1
+        if at < 0 or any(self.at[other] and self.at[other][-1] > at for other in SHIELDS.get(tag, ())):
+            return
+        while len(self.open) > at:
+            self.at[self.open.pop()[0]].pop()
+
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
@@ -127,10 +148,12 @@ class BlockParser(HTMLParser):
             self.end_block()
         if tag == "br":
             self.parts.append(" ")
+        for other in ENDED_BY.get(tag, ()):
+            self.end_element(other)
         if tag in VOID:
             return
         if tag == "body":
-            self.open = []  # a head left open ends here
+            self.open, self.at = [], defaultdict(list)  # a head left open ends here
         place, names = self.place(), " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag not in ("body", "html") and place >= 0:
             if tag in ARTICLE or "main" in names.split():
@@ -138,15 +161,13 @@ class BlockParser(HTMLParser):
             if tag in FURNITURE or (tag == "header" and not place) or (
                     names and FURNITURE_WORDS & set(re.split(r"[^a-z]+", names.lower()))):
                 place = -1
+        self.at[tag].append(len(self.open))
         self.open.append((tag, (self.open[-1][1] if self.open else 0) + (tag in HIDDEN), place))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        self.end_element(tag)
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][1]:

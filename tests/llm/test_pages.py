@@ -19,6 +19,12 @@ def page(body):
     (page(f"<ul><li><a href=a>One</a><li><a href=b>Two</a></ul><h2>Plain old page</h2><p>{LONG * 3}</p><p>{LONG * 2}</p>"
           "<p><a href=c>More</a> <a href=d>links</a></p>"), " ".join(["Plain old page"] + [(LONG * 5).strip()])),
     ("<article><p>cut off &am", "cut off &am"),
+    (page(f"<select>{'<option>Land' * 249}</select><article><p>{LONG}</article>"), LONG.strip()),
+    (page(f"<nav><ul>{'<li><a href=x>Home</a>' * 250}</ul></nav><p>{LONG * 3}</p><p>{LONG * 2}</p>"),
+     (LONG * 5).strip()),
+    (page(f"<div class=comments>{'<p>Nice.' * 250}</div><p>{LONG * 3}</p>"), (LONG * 3).strip()),
+    (page(f"<nav>{'<i>' * 250}</nav><p>{LONG * 3}</p>"), (LONG * 3).strip()),
+    (page(f"<article><ul><li class=ad>Buy<ul><li>now</ul>here<li>{LONG}</ul></article>"), LONG.strip()),
     ("<article>" + "<div>" * 3000 + f"deep {LONG}", f"deep {LONG.strip()}"),
 ])
 def test_main_text(html, text):
