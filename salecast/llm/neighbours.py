@@ -151,12 +151,14 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, id_colum
     """(query_id, rank, id, score): the nearest other vectors of every query, by cosine.
 
     ``is_query`` is a condition on ``id``.  Vectors that are null or zero, hold
-    null or non-finite numbers, or are shorter than the longest, take no part.
+    null or non-finite numbers, or differ in length from most, take no part.
     Ties go to the smaller id.  Of equal vectors only the smallest ids can be
     among the nearest, so a crowd of copies is reduced before it is shuffled.
     """
     rows = usable_vectors(vectors, id_column, vector_column)
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
+    lengths = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n"))
+    usual = lengths.orderBy(F.desc("n"), F.desc("width")).first()
+    width = usual["width"] if usual else 1
     rows = rows.filter(F.size("vector") == width)
     wanted = neighbours + 1  # a query finds itself, too
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

@@ -34,7 +34,7 @@ def test_finds_nearly_all_neighbours(spark, monkeypatch):
     vectors[500:900] = vectors[500]  # a crowd of copies
     plain = [(i, [float(np.float32(x)) for x in v]) for i, v in enumerate(vectors)]
     odd = [(100_000, None), (100_020, [0.0] * 32), (100_040, [float("nan")] * 32),
-           (100_060, [None] + [1.0] * 31), (100_080, [float("inf")] * 32), (100_100, []), (100_120, [1.0])]
+           (100_060, [None] + [1.0] * 31), (100_080, [float("inf")] * 32), (100_100, []), (100_120, [1.0]), (100_140, [1.0] * 33)]
     got = found(spark, [(*r, "clash", 1) for r in plain + odd])
     want = exact(plain, lambda i: i % 20 == 0)
     assert set(got) == set(want)
