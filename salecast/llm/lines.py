@@ -53,19 +53,25 @@ def chunk_ends(lines: list[bytes], window: int = WINDOW_LINES, min_lines: int =
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of at least two lines of each (id, text): id, first line, hash and text."""
+    """Chunks of at least two lines of each (id, text): id, first line, hash and text.
+
+    A single line left at the end of a text is compared together with the chunk
+    before it, so it is a repeat only where that chunk is one, too.
+    """
     schema = pa.schema([("id", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()),
                         ("chunk", pa.binary())])
     for batch in batches:
         rows: list[tuple] = []
         for key, text in zip(batch.column("id").to_pylist(),
                              batch.column("text").cast(pa.binary()).to_pylist()):
-            lines, start = (text or b"").split(b"\n"), 0
+            lines, start, before = (text or b"").split(b"\n"), 0, b""
             for end in chunk_ends(lines):
                 chunk = b"\n".join(lines[start:end])
-                if end - start >= 2 and chunk.strip():
+                if end - start < 2:
+                    chunk = before + b"\n" + chunk if before.strip() else b""
+                if chunk.strip():
                     rows.append((key, start, xxhash.xxh64_intdigest(chunk) - (1 << 63), chunk))
-                start = end
+                start, before = end, chunk
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, field.type) for column, field in
              zip(zip(*rows) if rows else [[]] * 4, schema)], schema=schema)
@@ -122,8 +128,8 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id",
     Adds ``n_lines``, the former number of lines, and ``n_removed_lines``, and
     replaces columns of those names.  One row per input row.  Null texts stay
     null and empty ones empty, both with no lines; a text that only repeats
-    earlier ones ends up empty.  Chunks of a single line and of white space
-    alone are never removed.  Ids must be unique integers.
+    an earlier one ends up empty.  Texts of a single line and chunks of white
+    space alone are never removed.  Ids must be unique integers.
     """
     removed = checkpointed(repeated_chunks(documents.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))))

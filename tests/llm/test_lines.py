@@ -11,13 +11,15 @@ def expected(rows):
     """Texts left when every repeated chunk of two lines or more is dropped one after the other."""
     seen, out = set(), {}
     for key, text in sorted((k, t) for k, t in rows):
-        kept, start, all_lines = [], 0, (text or "").split("\n")
+        kept, start, before, all_lines = [], 0, "", (text or "").split("\n")
         for end in chunk_ends([x.encode() for x in all_lines]):
             chunk = "\n".join(all_lines[start:end])
-            if end - start < 2 or not chunk.strip() or chunk not in seen:
+            if end - start < 2:  # a last line goes with the chunk before it
+                chunk = f"{before}\n{chunk}" if before.strip() else ""
+            if not chunk.strip() or chunk not in seen:
                 kept += all_lines[start:end]
             seen.add(chunk)
-            start = end
+            start, before = end, chunk
         out[key] = None if text is None else "\n".join(kept)
     return out
 
@@ -37,5 +39,11 @@ def test_removes_what_a_plain_loop_removes(spark):
     assert got[8].text == "one line"
 
 
+def test_copies_leave_no_last_line(spark):
+    rows = [(100 * copy + n, "\n".join(lines(f"text {n}", n)), "", 0) for n in range(2, 20) for copy in range(2)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[n] and got[100 + n] == "" for n in range(2, 20))
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
