@@ -319,6 +319,29 @@ def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
+def forecast_errors(scored: DataFrame) -> DataFrame:
+    """Errors of a forecast in all, per category and per city, beside a naive forecast.
+
+    ``scored`` has ``category``, ``city``, ``actual``, ``prediction`` and ``previous``, the
+    units of the month before.  One pass sums per category and city; the segments add up
+    those few sums.
+    """
+    def squares(guess: str) -> Column:
+        return F.sum(F.pow(F.col(guess) - F.col("actual"), 2))
+
+    cells = scored.groupBy("category", "city").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("actual").alias("actual_units"),
+        F.sum("prediction").alias("predicted_units"), squares("prediction").alias("model"),
+        squares("previous").alias("previous"))
+    segments = F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("segment")) for kind, name in (
+        ("all", F.lit("all")), ("category", F.col("category")), ("city", F.col("city")))])
+    return (cells.withColumn("_of", F.explode(segments)).groupBy("_of.kind", "_of.segment")
+            .agg(F.sum("rows").alias("rows"), F.sum("actual_units").alias("actual_units"),
+                 F.sum("predicted_units").alias("predicted_units"),
+                 F.sqrt(F.sum("model") / F.sum("rows")).alias("model_rmse"),
+                 F.sqrt(F.sum("previous") / F.sum("rows")).alias("previous_rmse")))
+
+
 def sample_rows(df: DataFrame, keys: Sequence[str], n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) distinct rows, drawn by a seeded hash of the keys.
 

@@ -449,8 +449,7 @@ def incremental_panel_update(spark: SparkSession, base_dir: str,
 
 
 # -- models ----------------------------------------------------------------------
-# Each fit runs the full number of boosting rounds: minutes for a model, hours
-# for a search.  Finished models and trials are stored and reused.
+# All jobs share the models stored for the same input files and settings.
 
 MODEL_TABLE_VERSION = "1"
 
@@ -473,8 +472,13 @@ def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(done[0])
 
 
-def _assembled(spark: SparkSession, base_dir: str) -> modeling.Assembled:
-    return modeling.assemble(stored_model_table(spark, base_dir))
+def _model_data(spark: SparkSession, base_dir: str) -> modeling.ModelData:
+    root = store.job_dir(spark, "binned_table", base_dir, _table_version(spark, base_dir))
+    return modeling.bin_model_table(spark, stored_model_table(spark, base_dir), root)
+
+
+def _models_root(spark: SparkSession, base_dir: str, settings: modeling.GbtSettings) -> str:
+    return store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
 
 
 def expanding_splits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -495,14 +499,15 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDATION_MONTH,
               settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Fit one model on months before ``cutoff``; one summary row, model stored."""
-    assembled = _assembled(spark, base_dir)
-    train = assembled.months_before(cutoff)
-    model = modeling.fit(assembled, train, settings)
-    root = store.attempt_dir(store.job_dir(spark, "train_gbt", base_dir, cutoff, settings))
-    model.write().save(f"{root}/model")
+    data = _model_data(spark, base_dir)
+    model = modeling.fitted_models(spark, data, _models_root(spark, base_dir, settings), [cutoff],
+                                   settings)[cutoff]
+    scored = modeling.predict(data.frame.where(F.col("date_block_num") <= modeling.VALIDATION_MONTH),
+                              {cutoff: model})
     row = (cutoff, settings.rounds, settings.learning_rate, settings.depth,
-           settings.l2_leaf_reg, train.count(), modeling.rmse(model.transform(train)),
-           modeling.rmse(model.transform(assembled.month(modeling.VALIDATION_MONTH))))
+           settings.l2_leaf_reg, model.train_rows,
+           modeling.rmse(scored.where(F.col("date_block_num") < cutoff)),
+           modeling.rmse(scored.where(F.col("date_block_num") == modeling.VALIDATION_MONTH)))
     return spark.createDataFrame([row], (
         "cutoff int, rounds int, learning_rate double, depth int, l2_leaf_reg double, "
         "train_rows bigint, train_rmse double, validation_rmse double"))
@@ -511,17 +516,38 @@ def train_gbt(spark: SparkSession, base_dir: str, cutoff: int = modeling.VALIDAT
 def predict_sales(spark: SparkSession, base_dir: str,
                   settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Fit on months 0-32 and predict every validation and forecast row."""
-    assembled = _assembled(spark, base_dir)
-    model = modeling.fit(assembled, assembled.months_before(modeling.VALIDATION_MONTH), settings)
-    rows = assembled.frame.where(F.col("date_block_num") >= modeling.VALIDATION_MONTH)
-    return modeling.predict(model, rows)
+    data = _model_data(spark, base_dir)
+    models = modeling.fitted_models(spark, data, _models_root(spark, base_dir, settings),
+                                    [modeling.VALIDATION_MONTH], settings)
+    rows = data.frame.where(F.col("date_block_num") >= modeling.VALIDATION_MONTH)
+    return modeling.predict(rows, models).select(*modeling.KEYS, "prediction")
+
+
+def feature_importance(spark: SparkSession, base_dir: str,
+                       settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
+    """Share of each of the 204 features in what the model of months 0-32 explains."""
+    data = _model_data(spark, base_dir)
+    models = modeling.fitted_models(spark, data, _models_root(spark, base_dir, settings),
+                                    [modeling.VALIDATION_MONTH], settings)
+    return modeling.feature_importance(spark, data, models[modeling.VALIDATION_MONTH])
+
+
+def forecast_error_report(spark: SparkSession, base_dir: str,
+                          settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
+    """The model's errors in the validation month by category and city, beside last month's units."""
+    month = F.col("date_block_num") == modeling.VALIDATION_MONTH
+    rows = (stored_model_table(spark, base_dir).where(month)
+            .select(*modeling.KEYS, "category", "city", F.col(features.LABEL).alias("actual"),
+                    F.col("item_cnt_M_sum_lag1").alias("previous")))
+    predicted = predict_sales(spark, base_dir, settings).where(month)
+    return profiling.forecast_errors(rows.join(predicted, modeling.KEYS))
 
 
 def ensemble_backtest(spark: SparkSession, base_dir: str,
                       settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """One model per cutoff 22-33 with its validation RMSE; forecasts stored."""
-    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
-    return ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
+    return ensemble.ensemble_backtest(spark, _model_data(spark, base_dir),
+                                      _models_root(spark, base_dir, settings), settings)
 
 
 def forecast_submission(spark: SparkSession, base_dir: str,
@@ -530,14 +556,14 @@ def forecast_submission(spark: SparkSession, base_dir: str,
 
     Writes the quarantine of malformed-date lines and the model table, fits (or
     reuses) the twelve cutoff models, records their scores, and writes
-    ``ID,item_cnt_month`` with a header.  A rerun after a stop reuses every
-    finished model.
+    ``ID,item_cnt_month`` with a header.  A rerun after a stop goes on from the
+    trees stored so far.
     """
     data = RetailData(spark, base_dir)
-    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
+    root = _models_root(spark, base_dir, settings)
     run = store.attempt_dir(f"{root}/runs")
     store.write_parquet(data.quarantine, f"{run}/quarantine")
-    ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
+    ensemble.ensemble_backtest(spark, _model_data(spark, base_dir), root, settings)
     sub = ensemble.submission(data.pair_keys, ensemble.averaged_forecast(spark, root))
     ensemble.write_submission(sub, f"{run}/submission")
     return (spark.read.schema(schemas.SUBMISSION).option("header", True)
@@ -546,19 +572,21 @@ def forecast_submission(spark: SparkSession, base_dir: str,
 
 def grid_search(spark: SparkSession, base_dir: str, grid: dict = tuning.DEFAULT_GRID) -> DataFrame:
     """Cross-validated grid search; the best setting refitted and held out."""
-    return tuning.grid_search(spark, _assembled(spark, base_dir), grid)
+    root = store.job_dir(spark, "grid_search", base_dir, _table_version(spark, base_dir), grid)
+    return tuning.grid_search(spark, _model_data(spark, base_dir), root, grid)
 
 
 def sampled_search(spark: SparkSession, base_dir: str, trials: int = tuning.TRIALS,
                    rounds_choices=tuning.SAMPLED_ROUNDS) -> DataFrame:
     """Seeded sampled search over boosted-tree settings."""
-    return tuning.sampled_search(spark, _assembled(spark, base_dir), trials, rounds_choices)
+    root = store.job_dir(spark, "sampled_search", base_dir, _table_version(spark, base_dir),
+                         rounds_choices)
+    return tuning.sampled_search(spark, _model_data(spark, base_dir), root, trials, rounds_choices)
 
 
 def pair_forecast_spread(spark: SparkSession, base_dir: str,
                          settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Spread of the twelve cutoff forecasts behind each requested ID's value."""
-    data = RetailData(spark, base_dir)
-    root = store.job_dir(spark, "ensemble", base_dir, _table_version(spark, base_dir), settings)
-    ensemble.ensemble_backtest(spark, _assembled(spark, base_dir), root, settings)
-    return ensemble.forecast_spread(spark, root, data.pair_keys)
+    root = _models_root(spark, base_dir, settings)
+    ensemble.ensemble_backtest(spark, _model_data(spark, base_dir), root, settings)
+    return ensemble.forecast_spread(spark, root, RetailData(spark, base_dir).pair_keys)

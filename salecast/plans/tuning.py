@@ -1,18 +1,20 @@
 """Hyperparameter search for the boosted-tree model.
 
-:func:`grid_search` scores every setting of a grid by k-fold cross-validation
-over the training months, then refits the best setting and scores it on the
-validation month.  Round counts share work: one fit at the largest count per
-(learning rate, depth, L2, fold) scores every smaller count, because a boosted
-model's first k trees are the k-round model.
-
-:func:`sampled_search` runs seeded random trials drawn from distributions,
-later trials sometimes perturbing one of the best earlier ones.  Trials run in
-small batches of concurrent fits; a batch's draws depend only on finished
-batches, so the same seed gives the same trials.
-
-Folds are assigned by a hash of the row keys, so they partition the training
-rows and repeat exactly across runs and partitionings.
+:func:`grid_search` scores every setting of a grid by k-fold cross-validation over the
+training months, then refits the best setting and scores it on the validation month.
+Settings of one depth and all their folds grow in step, so that they share every pass over
+the table, and one fit at the largest number of rounds scores the smaller ones, because a
+boosted model's first k trees are the k-round model.
+
+:func:`sampled_search` runs seeded random trials drawn from distributions, later trials
+sometimes perturbing one of the best earlier ones.  Trials run in batches that share
+passes in the same way; a batch's draws depend only on finished batches, so the same seed
+gives the same trials.
+
+Every score is stored when it is ready, and a search that was stopped goes on from its log.
+
+Folds are assigned by a hash of the row keys, so they partition the training rows and
+repeat exactly across runs and partitionings.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salecast.plans.modeling import (
-    KEYS, VALIDATION_MONTH, Assembled, GbtSettings, fit, parallel_map, rmse, rmse_by_rounds,
-)
+from salecast.plans import boosting
+from salecast.plans.boosting import Training
+from salecast.plans.modeling import FOLDS, VALIDATION_MONTH, GbtSettings, ModelData
+from salecast.sources import store
 
 # Search space of the grid: 4 x 3 x 3 x 2 = 72 settings.
 DEFAULT_GRID = {
@@ -36,13 +38,13 @@ DEFAULT_GRID = {
     "depth": (3, 5, 8),
     "l2_leaf_reg": (3.0, 10.0),
 }
-FOLDS = 3
 # Sampled search: round choices, L2 range, depth choices, learning-rate range.
 SAMPLED_ROUNDS = (100, 1100)
 SAMPLED_L2 = (1.0, 10.0)
 SAMPLED_DEPTHS = (4, 6, 8)
 SAMPLED_LEARNING_RATE = (0.01, 0.3)
 TRIALS = 100
+BATCH = 20
 
 GRID_SCHEMA = ("rounds int, learning_rate double, depth int, l2_leaf_reg double, "
                "cv_rmse double, is_best boolean, holdout_rmse double")
@@ -50,41 +52,39 @@ TRIALS_SCHEMA = ("trial_id int, rounds int, l2_leaf_reg double, depth int, "
                  "learning_rate double, holdout_rmse double, is_best boolean")
 
 
-def fold_column(folds: int = FOLDS):
-    """Deterministic fold number of a row from its keys."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEYS]), F.lit(folds)).cast("int")
-
-
-def grid_search(spark: SparkSession, assembled: Assembled, grid: dict = DEFAULT_GRID,
-                folds: int = FOLDS, validation_month: int = VALIDATION_MONTH,
-                parallelism: int = 4, seed: int = 0) -> DataFrame:
+def grid_search(spark: SparkSession, data: ModelData, root: str, grid: dict = DEFAULT_GRID,
+                seed: int = 0) -> DataFrame:
     """Cross-validated score of every grid setting, best one refitted and held out."""
-    train = assembled.months_before(validation_month).withColumn("_fold", fold_column(folds))
     rounds = sorted(grid["rounds"])
-    shapes = list(itertools.product(grid["learning_rate"], grid["depth"], grid["l2_leaf_reg"]))
-    tasks = [(shape, k) for shape in shapes for k in range(folds)]
-
-    def run(task):
-        (lr, depth, l2), k = task
-        settings = GbtSettings(rounds=rounds[-1], learning_rate=lr, depth=depth,
-                               l2_leaf_reg=l2, seed=seed)
-        model = fit(assembled, train.where(F.col("_fold") != k), settings)
-        return task, rmse_by_rounds(model, train.where(F.col("_fold") == k), rounds)
-
-    scores: dict = {}
-    for ((lr, depth, l2), _k), by_rounds in parallel_map(run, tasks, parallelism):
-        for r, value in by_rounds.items():
-            scores.setdefault((r, lr, depth, l2), []).append(value)
-    rows = [(r, lr, d, l2, float(np.mean(v))) for (r, lr, d, l2), v in scores.items()]
-    best = min(rows, key=lambda x: (x[4], x[0], x[1], x[2], x[3]))
-    r, lr, d, l2, _ = best
-    refit = fit(assembled, assembled.months_before(validation_month),
-                GbtSettings(rounds=r, learning_rate=lr, depth=d, l2_leaf_reg=l2, seed=seed))
-    holdout = rmse(refit.transform(assembled.month(validation_month)))
-    out = [(int(r_), float(lr_), int(d_), float(l2_), cv, row is best,
-            holdout if row is best else None)
-           for row in rows for (r_, lr_, d_, l2_, cv) in [row]]
-    return spark.createDataFrame(out, GRID_SCHEMA)
+    scores: dict[tuple, float] = {}
+
+    def read_log() -> None:
+        for c in store.commits(spark, f"{root}/scores"):
+            scores[c["rounds"], c["learning_rate"], c["depth"], c["l2_leaf_reg"]] = c["cv_rmse"]
+
+    read_log()
+    for depth in grid["depth"]:
+        shapes = [(rate, l2) for rate, l2 in itertools.product(grid["learning_rate"], grid["l2_leaf_reg"])
+                  if any((r, rate, depth, l2) not in scores for r in rounds)]
+        if not shapes:
+            continue
+        models = [Training(VALIDATION_MONTH, GbtSettings(rounds[-1], rate, depth, l2, seed), skip_fold=fold)
+                  for rate, l2 in shapes for fold in range(FOLDS)]
+        errors = boosting.rmse_by_rounds(data.blocks, models, data.grow(models), rounds)
+        means = errors.reshape(len(shapes), FOLDS, len(rounds)).mean(1)
+        store.commit_all(spark, f"{root}/scores", [
+            {"rounds": r, "learning_rate": rate, "depth": depth, "l2_leaf_reg": l2,
+             "cv_rmse": float(means[at, step])}
+            for at, (rate, l2) in enumerate(shapes) for step, r in enumerate(rounds)])
+        read_log()
+    wanted = itertools.product(rounds, grid["learning_rate"], grid["depth"], grid["l2_leaf_reg"])
+    rows = [(*setting, scores[setting]) for setting in wanted]
+    best = min(rows, key=lambda row: (row[4], *row[:4]))
+    refit = [Training(VALIDATION_MONTH, GbtSettings(*best[:4], seed))]
+    holdout = float(boosting.rmse_by_rounds(data.blocks, refit, data.grow(refit), [best[0]],
+                                            VALIDATION_MONTH)[0, 0])
+    return spark.createDataFrame(
+        [(*row, row is best, holdout if row is best else None) for row in rows], GRID_SCHEMA)
 
 
 def draw_trial(rng: np.random.Generator, history: list[tuple[dict, float]],
@@ -114,24 +114,29 @@ def draw_trial(rng: np.random.Generator, history: list[tuple[dict, float]],
     return base
 
 
-def sampled_search(spark: SparkSession, assembled: Assembled, trials: int = TRIALS,
-                   rounds_choices=SAMPLED_ROUNDS, validation_month: int = VALIDATION_MONTH,
-                   parallelism: int = 4, seed: int = 0) -> DataFrame:
-    """Seeded sequential-batch search scored on the validation month."""
+def sampled_search(spark: SparkSession, data: ModelData, root: str, trials: int = TRIALS,
+                   rounds_choices=SAMPLED_ROUNDS, batch: int = BATCH, seed: int = 0) -> DataFrame:
+    """Seeded search in batches, scored on the validation month."""
     rng = np.random.default_rng(seed)
-    train = assembled.months_before(validation_month)
-    holdout = assembled.month(validation_month)
+    logged = {int(c["trial_id"]): c["holdout_rmse"] for c in store.commits(spark, f"{root}/trials")}
     history: list[tuple[dict, float]] = []
     while len(history) < trials:
-        batch = [draw_trial(rng, history, rounds_choices)
-                 for _ in range(min(parallelism, trials - len(history)))]
-
-        def run(params):
-            settings = replace(GbtSettings(seed=seed), **params)
-            return params, rmse(fit(assembled, train, settings).transform(holdout))
-
-        history.extend(parallel_map(run, batch, parallelism))
+        drawn = [draw_trial(rng, history, rounds_choices, warmup=batch)
+                 for _ in range(min(batch, trials - len(history)))]
+        ids = range(len(history) + 1, len(history) + len(drawn) + 1)
+        waiting = [(i, p) for i, p in zip(ids, drawn) if i not in logged]
+        waiting.sort(key=lambda trial: (trial[1]["depth"], trial[1]["rounds"]))
+        for (_, rounds), group in itertools.groupby(waiting, lambda t: (t[1]["depth"], t[1]["rounds"])):
+            group = list(group)
+            models = [Training(VALIDATION_MONTH, replace(GbtSettings(seed=seed), **p)) for _, p in group]
+            errors = boosting.rmse_by_rounds(data.blocks, models, data.grow(models), [rounds],
+                                             VALIDATION_MONTH)[:, 0]
+            found = {i: float(error) for (i, _), error in zip(group, errors)}
+            store.commit_all(spark, f"{root}/trials",
+                             [{"trial_id": i, **p, "holdout_rmse": found[i]} for i, p in group])
+            logged |= found
+        history += [(p, logged[i]) for i, p in zip(ids, drawn)]
     best = min(range(len(history)), key=lambda i: (history[i][1], i))
-    out = [(i + 1, p["rounds"], p["l2_leaf_reg"], p["depth"], p["learning_rate"], score,
-            i == best) for i, (p, score) in enumerate(history)]
-    return spark.createDataFrame(out, TRIALS_SCHEMA)
+    return spark.createDataFrame(
+        [(i + 1, p["rounds"], p["l2_leaf_reg"], p["depth"], p["learning_rate"], score, i == best)
+         for i, (p, score) in enumerate(history)], TRIALS_SCHEMA)

@@ -58,7 +58,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def commit(spark: SparkSession, folder: str, values: dict) -> None:
     """Record one commit marker (a one-row JSON table) in its own new folder."""
-    (spark.createDataFrame([values]).coalesce(1).write.mode("errorifexists")
+    commit_all(spark, folder, [values])
+
+
+def commit_all(spark: SparkSession, folder: str, rows: list[dict]) -> None:
+    """Record several commit markers at once."""
+    (spark.createDataFrame(rows).coalesce(1).write.mode("errorifexists")
      .json(attempt_dir(folder, "commit")))
 
 

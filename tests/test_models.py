@@ -1,126 +1,197 @@
-"""Model laws: finite, repeatable predictions that beat the mean, and the searches."""
+"""Model laws: exact splits, repeatable forecasts that beat the mean, restarts and searches."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salecast.plans import ensemble, modeling, tuning
-from salecast.plans.retail import RetailData
+from salecast.plans import boosting, ensemble, jobs, modeling, tuning
+from salecast.plans.boosting import Training
+from salecast.plans.modeling import GbtSettings
 from support import data_dir
 
-
-@pytest.fixture(scope="module")
-def assembled(spark):
-    return modeling.assemble(RetailData(spark, data_dir("sf0.001")).model_table)
-
-
-def _mean_baseline_rmse(assembled, cutoff):
-    mean = assembled.months_before(cutoff).agg(F.avg("label")).first()[0]
-    return modeling.rmse(assembled.month(33).withColumn("prediction", F.lit(mean)))
+KEYS = "shop_id bigint, item_id bigint, date_block_num int"
 
 
 @pytest.fixture(scope="module")
-def assembled_sf001(spark):
-    return modeling.assemble(RetailData(spark, data_dir("sf0.01")).model_table)
-
-
-def test_predictions_are_finite_and_repeatable(spark, assembled):
-    settings = modeling.GbtSettings(rounds=15)
-    train = assembled.months_before(33)
-    first = modeling.fit(assembled, train, settings)
-    second = modeling.fit(assembled, train, settings)
-    rows = assembled.frame.where("date_block_num >= 33")
-    a = sorted(tuple(r) for r in modeling.predict(first, rows).collect())
-    b = sorted(tuple(r) for r in modeling.predict(second, rows).collect())
-    assert a == b and all(math.isfinite(r[3]) for r in a)
+def data(spark):
+    return jobs._model_data(spark, data_dir("sf0.001"))
+
+
+def _months(data, lo, hi):
+    rows = data.frame.where(F.col("date_block_num").between(lo, hi)).toPandas()
+    return np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(len(rows), -1), rows["label"].to_numpy()
+
+
+def _same(a, b):
+    return all(np.array_equal(getattr(a, f), getattr(b, f)) for f in ("features", "right", "values"))
+
+
+def test_trees_match_a_direct_search_over_all_splits():
+    """One block, tried against every split of every feature, level by level."""
+    rng = np.random.default_rng(3)
+    sizes = np.array([4, 3, 5])
+    bins = np.stack([rng.integers(0, n, 300) for n in sizes], axis=1).astype(np.uint8)
+    label = bins[:, 0] * 2.0 + (bins[:, 2] > 1) * 3 + rng.integers(0, 3, 300)
+    residual = np.rint((label - label.mean()) * boosting.UNIT)
+    layout = boosting.Layout(sizes, ())
+    sums = boosting._sums(bins, np.arange(3), np.arange(300), np.zeros(300, np.int64), 1, layout,
+                          residual.astype(np.int32))
+    feature, right, gain, (left_n, left_g), _ = boosting.best_splits(
+        sums[0][None], sums[1][None], layout, np.array([10.0]))
+
+    def score(part):
+        return part.sum() ** 2 / (len(part) + 10.0)
+
+    values = residual / boosting.UNIT
+    tried = {(f, b): score(values[bins[:, f] <= b]) + score(values[bins[:, f] > b]) - score(values)
+             for f in range(3) for b in range(sizes[f] - 1)}
+    best = max(tried, key=tried.get)
+    goes_right = right[0][bins[:, feature[0]]] == 1
+    assert feature[0] == best[0] and np.array_equal(goes_right, bins[:, best[0]] > best[1])
+    assert gain[0] == pytest.approx(tried[best])
+    assert left_n[0, 0] == (~goes_right).sum() and left_g[0, 0] == residual[~goes_right].sum()
+
+
+def test_categories_split_into_sets():
+    label = np.array([5.0, 0.0, 5.0, 0.0] * 50)
+    bins = np.tile(np.arange(4, dtype=np.uint8), 50)[:, None]
+    residual = np.rint((label - 2.5) * boosting.UNIT).astype(np.int32)
+    layout = boosting.Layout(np.array([5]), (0,))
+    sums = boosting._sums(bins, np.arange(1), np.arange(200), np.zeros(200, np.int64), 1, layout, residual)
+    _, right, *_ = boosting.best_splits(sums[0][None], sums[1][None], layout, np.array([1.0]))
+    assert right[0][0] == right[0][2] != right[0][1] == right[0][3]
+
+
+def test_predictions_are_finite_repeatable_and_beat_the_mean(spark, data):
+    model = Training(33, GbtSettings(rounds=8))
+    [first] = data.grow([model])
+    again = boosting.training_blocks(data.frame.repartition(3), "date_block_num", "label", modeling.KEYS)
+    [second] = boosting.grow_forests(again.repartition(2), [model], data.bins.sizes, data.categorical)
+    assert _same(first, second)
+    bins, label = _months(data, 33, 33)
+    got = first.predict(bins)
+    assert np.isfinite(got).all()
+    assert np.sqrt(np.mean((got - label) ** 2)) < np.sqrt(np.mean((first.base - label) ** 2))
+    train_bins, train = _months(data, 0, 32)
+    assert first.train_rows == len(train) and first.base == pytest.approx(train.mean(), abs=1e-4)
+    assert np.std(train - first.predict(train_bins)) < np.std(train)
+
+
+def test_models_grown_together_equal_models_grown_alone(data):
+    models = [Training(24, GbtSettings(rounds=3)), Training(33, GbtSettings(rounds=3, l2_leaf_reg=3.0))]
+    for together, model in zip(data.grow(models), models):
+        assert _same(together, data.grow([model])[0])
+
+
+def test_importance_is_a_share_of_the_whole(spark, data):
+    [forest] = data.grow([Training(33, GbtSettings(rounds=4))])
+    rows = modeling.feature_importance(spark, data, forest).collect()
+    assert len({r.feature for r in rows}) == len(rows) == 204
+    assert sum(r.importance for r in rows) == pytest.approx(1) and min(r.importance for r in rows) >= 0
+
+
+def test_a_stopped_run_goes_on_from_its_stored_trees(spark, data, scratch, monkeypatch):
+    settings, cutoffs = GbtSettings(rounds=6), (30, 33)
+    whole = ensemble.ensemble_backtest(spark, data, f"{scratch}/whole", settings, cutoffs).collect()
+    monkeypatch.setattr(modeling, "STORED_ROUNDS", 4)
+    grow = modeling.ModelData.grow
+
+    def stops(self, models, forests=None, upto=None):
+        if forests is not None:
+            raise InterruptedError
+        return grow(self, models, forests, upto)
+
+    monkeypatch.setattr(modeling.ModelData, "grow", stops)
+    with pytest.raises(InterruptedError):
+        ensemble.ensemble_backtest(spark, data, f"{scratch}/cut", settings, cutoffs)
+    grown = []
+    monkeypatch.setattr(modeling.ModelData, "grow", lambda self, models, forests=None, upto=None: (
+        grown.append(len(forests[0].values)), grow(self, models, forests, upto))[1])
+    resumed = ensemble.ensemble_backtest(spark, data, f"{scratch}/cut", settings, cutoffs).collect()
+    assert grown == [4]  # the first four trees were not grown again
+    assert resumed == whole
+    again = ensemble.ensemble_backtest(spark, data, f"{scratch}/cut", settings, cutoffs).collect()
+    assert again == whole and grown == [4]
+
+
+def test_submission_averages_the_models_of_each_requested_pair(spark, data, scratch):
+    from salecast.operators import forecast
+    from salecast.sources.tables import RetailTables
 
+    cutoffs = (31, 33)
+    scores = ensemble.ensemble_backtest(spark, data, scratch, GbtSettings(rounds=3), cutoffs).collect()
+    assert [r.cutoff for r in scores] == [31, 33] and all(math.isfinite(r.validation_rmse) for r in scores)
+    keys = forecast.forecast_pair_keys(RetailTables(spark, data_dir("sf0.001")).forecast_pairs)
+    sub = ensemble.submission(keys, ensemble.averaged_forecast(spark, scratch, cutoffs)).toPandas()
+    stored = ensemble.stored_predictions(spark, scratch, cutoffs).toPandas()
+    means = stored.groupby(["shop_id", "item_id"])["prediction"].mean().to_dict()
+    wanted = {r.ID: means.get((r.shop_id, r.item_id), 0.0) for r in keys.collect()}
+    assert len(sub) == len(wanted)
+    assert all(math.isclose(wanted[i], v, abs_tol=1e-12) for i, v in zip(sub["ID"], sub["item_cnt_month"]))
+    spread = ensemble.forecast_spread(spark, scratch, keys, cutoffs).join(
+        spark.createDataFrame(sub), "ID").where("models > 0")
+    assert spread.where("item_cnt_month < min_forecast - 1e-9 OR item_cnt_month > max_forecast + 1e-9"
+                        ).count() == 0
+
+
+def test_grid_search_reports_one_best_setting_and_keeps_its_log(spark, data, scratch, monkeypatch):
+    grid = {"rounds": (1, 3), "learning_rate": (0.3,), "depth": (2, 3), "l2_leaf_reg": (3.0, 10.0)}
+    out = tuning.grid_search(spark, data, scratch, grid).collect()
+    assert len(out) == 8
+    best = [r for r in out if r.is_best]
+    assert len(best) == 1 and best[0].holdout_rmse is not None
+    assert all(r.holdout_rmse is None for r in out if not r.is_best)
+    assert best[0].cv_rmse == min(r.cv_rmse for r in out)
+    grow, grown = modeling.ModelData.grow, []
+    monkeypatch.setattr(modeling.ModelData, "grow", lambda self, models, *rest: (
+        grown.append(len(models)), grow(self, models, *rest))[1])
+    assert tuning.grid_search(spark, data, scratch, grid).collect() == out
+    assert grown == [1]  # only the best setting is refitted
+
+
+def test_sampled_search_is_seeded_and_goes_on_from_its_log(spark, data, scratch):
+    first = tuning.sampled_search(spark, data, f"{scratch}/a", 2, (1, 2), batch=2).collect()
+    more = tuning.sampled_search(spark, data, f"{scratch}/a", 4, (1, 2), batch=2).collect()
+    fresh = tuning.sampled_search(spark, data, f"{scratch}/b", 4, (1, 2), batch=2).collect()
+    assert more == fresh and [r[:6] for r in more[:2]] == [r[:6] for r in first]
+    assert [r.trial_id for r in more] == [1, 2, 3, 4] and sum(r.is_best for r in more) == 1
+    for r in more:
+        assert r.rounds in (1, 2) and 1 <= r.l2_leaf_reg <= 10 and r.depth in (4, 6, 8)
+        assert 0.01 <= r.learning_rate <= 0.3
 
-def test_twenty_rounds_beat_the_mean(spark, assembled_sf001):
-    # Checked on sf0.01: on the 24 items of sf0.001 the model overfits after a few rounds.
-    model = modeling.fit(assembled_sf001, assembled_sf001.months_before(33), modeling.GbtSettings(rounds=20))
-    got = modeling.rmse(model.transform(assembled_sf001.month(33)))
-    assert got < _mean_baseline_rmse(assembled_sf001, 33)
 
+def test_error_report_adds_up(spark):
+    from salecast.operators import profiling
 
-def test_rounds_prefix_scores_equal_direct_fits(spark, assembled):
-    train, hold = assembled.months_before(33), assembled.month(33)
-    big = modeling.fit(assembled, train, modeling.GbtSettings(rounds=6))
-    small = modeling.fit(assembled, train, modeling.GbtSettings(rounds=3))
-    assert math.isclose(modeling.rmse_by_rounds(big, hold, [3])[3],
-                        modeling.rmse(small.transform(hold)), rel_tol=1e-9)
+    rows = [("games", "Moscow", 3.0, 1.0, 2.0), ("games", None, 1.0, 1.0, 0.0), ("music", None, 0.0, 2.0, 4.0)]
+    table = spark.createDataFrame(
+        rows, "category string, city string, actual double, prediction double, previous double")
+    got = {(r.kind, r.segment): r for r in profiling.forecast_errors(table).collect()}
+    assert set(got) == {("all", "all"), ("category", "games"), ("category", "music"), ("city", "Moscow"),
+                        ("city", None)}
+    whole = got["all", "all"]
+    assert (whole.rows, whole.actual_units, whole.predicted_units) == (3, 4.0, 4.0)
+    assert whole.model_rmse == pytest.approx(math.sqrt(8 / 3))
+    assert whole.previous_rmse == pytest.approx(math.sqrt(18 / 3))
+    assert got["city", None].rows == 2 and got["city", None].model_rmse == pytest.approx(math.sqrt(2))
 
 
 def test_expanding_splits_are_nested(spark):
-    table = spark.createDataFrame([(1, 1, m, 1.0) for m in range(35)],
-                                  "shop_id bigint, item_id bigint, date_block_num int, label double")
+    table = spark.createDataFrame([(1, 1, m, 1.0) for m in range(35)], f"{KEYS}, label double")
     splits = modeling.expanding_splits(table)
     counts = {r.cutoff: r["count"] for r in splits.groupBy("cutoff").count().collect()}
     assert counts == {c: c for c in range(22, 34)}
     assert splits.where("date_block_num >= 33").count() == 0
 
 
-def test_ensemble_rows_scores_and_average(spark, assembled, scratch):
-    settings = modeling.GbtSettings(rounds=5)
-    scores = ensemble.ensemble_backtest(spark, assembled, scratch, settings, cutoffs=(30, 33))
-    rows = {r.cutoff: r for r in scores.collect()}
-    assert set(rows) == {30, 33} and all(math.isfinite(r.validation_rmse) for r in rows.values())
-    for c in (30, 33):
-        assert rows[c].validation_rmse < _mean_baseline_rmse(assembled, c)
-    stored = ensemble.stored_predictions(spark, scratch, (30, 33))
-    avg = ensemble.averaged_forecast(spark, scratch, cutoffs=(30, 33))
-    check = (stored.groupBy("shop_id", "item_id").agg(F.avg("prediction").alias("m"))
-             .join(avg, ["shop_id", "item_id"]))
-    assert check.where(F.abs(F.col("m") - F.col("item_cnt_month")) > 1e-12).count() == 0
-    # A rerun reuses the stored cutoffs.
-    again = ensemble.ensemble_backtest(spark, assembled, scratch, settings, cutoffs=(30, 33))
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in scores.collect())
-
-
-def test_grid_search_reports_one_best_setting(spark, assembled):
-    grid = {"rounds": (1, 3), "learning_rate": (0.3,), "depth": (3,), "l2_leaf_reg": (3.0, 10.0)}
-    out = tuning.grid_search(spark, assembled, grid, parallelism=2).collect()
-    assert len(out) == 4
-    best = [r for r in out if r.is_best]
-    assert len(best) == 1 and best[0].holdout_rmse is not None
-    assert all(r.holdout_rmse is None for r in out if not r.is_best)
-    assert best[0].cv_rmse == min(r.cv_rmse for r in out)
-
-
-def test_sampled_search_is_seeded(spark, assembled):
-    a = tuning.sampled_search(spark, assembled, trials=4, rounds_choices=(1, 2)).collect()
-    b = tuning.sampled_search(spark, assembled, trials=4, rounds_choices=(1, 2)).collect()
-    assert [tuple(r) for r in a] == [tuple(r) for r in b]
-    assert [r.trial_id for r in a] == [1, 2, 3, 4] and sum(r.is_best for r in a) == 1
-    for r in a:
-        assert r.rounds in (1, 2) and 1 <= r.l2_leaf_reg <= 10 and r.depth in (4, 6, 8)
-        assert 0.01 <= r.learning_rate <= 0.3
-
-
 def test_encoding_puts_late_values_and_nulls_in_the_extra_index(spark):
     rows = [(1, 1, 0, "games", "Moscow"), (1, 2, 1, "music", None), (1, 3, 33, "books", "Kazan"),
             (1, 4, 34, None, "Moscow")]
-    table = spark.createDataFrame(
-        rows, "shop_id bigint, item_id bigint, date_block_num int, category string, city string")
+    table = spark.createDataFrame(rows, f"{KEYS}, category string, city string")
     got = {r.item_id: (r.category_index, r.city_index)
            for r in modeling.encode_features(table).collect()}
     assert {got[1][0], got[2][0]} == {0, 1}
     assert got[3][0] == 2 and got[4][0] == 2
     assert got[1][1] == 0 and got[2][1] == 1 and got[3][1] == 1 and got[4][1] == 0
-
-
-def test_forecast_spread_brackets_the_average(spark, assembled, scratch):
-    from salecast.operators import forecast
-    from salecast.sources.tables import RetailTables
-
-    settings = modeling.GbtSettings(rounds=3)
-    ensemble.ensemble_backtest(spark, assembled, scratch, settings, cutoffs=(31, 32, 33))
-    keys = forecast.forecast_pair_keys(RetailTables(spark, data_dir("sf0.001")).forecast_pairs)
-    spread = ensemble.forecast_spread(spark, scratch, keys, cutoffs=(31, 32, 33))
-    sub = ensemble.submission(keys, ensemble.averaged_forecast(spark, scratch, (31, 32, 33)))
-    both = spread.join(sub, "ID")
-    assert both.count() == keys.count()
-    bad = both.where((F.col("models") == 3) & ~(
-        (F.col("min_forecast") <= F.col("item_cnt_month") + 1e-12)
-        & (F.col("item_cnt_month") <= F.col("max_forecast") + 1e-12)))
-    assert bad.count() == 0
