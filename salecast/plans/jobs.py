@@ -16,7 +16,7 @@ from salecast.operators import (
 )
 from salecast.plans import ensemble, incremental, modeling, tuning
 from salecast.plans.retail import RetailData
-from salecast.sources import schemas, store
+from salecast.sources import files, schemas, store
 from salecast.sources.tables import RetailTables, read_stream, table_path
 from salecast.streaming import ingest as stream_ingest
 from salecast.streaming import monthly as stream_monthly
@@ -417,6 +417,19 @@ def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TYPED_SALES).parquet(f"{root}/typed")
 
 
+def csv_import(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load a folder of CSV files into typed tables; one report row per table and column.
+
+    The tables lie in a new folder under :func:`salecast.session.work_root`, which
+    ``store.commits`` lists for the CSV folder; any other job can read that folder.
+    """
+    root = store.job_dir(spark, "csv_import", csv_dir)
+    out = store.attempt_dir(root)
+    tables = files.import_csv(spark, csv_dir, out)
+    store.commit(spark, f"{root}/commits", {"path": out})
+    return files.column_report(tables)
+
+
 def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed table a restartable streaming ingest of the feed writes."""
     root = store.job_dir(spark, "stream_ingest_sales", base_dir)

@@ -1,7 +1,8 @@
-"""Round trips through the CSV and Feather sources and the CSV sink."""
+"""Round trips through the CSV source and the CSV sink."""
 
-import pyarrow as pa
-import pyarrow.feather as feather
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salecast.sources import files, schemas
 from salecast.sources.tables import RetailTables
@@ -35,3 +36,20 @@ def test_indexed_csv_with_quoted_tags(spark, scratch):
     assert [r.h_type for r in rows] == ["National holiday", "National holiday, Orthodox"]
     assert files.read_holidays_csv(spark, path, drop_index=True).columns == [
         "date", "h_name", "h_type"]
+
+
+def test_csv_keeps_every_text_as_it_is(spark, scratch):
+    texts = ["", None, " ", "  both ends ", 'say "hi"', '"', '""', "a,b", "two\nlines", "cr\r\nlf", "\ttab",
+             "back\\slash", '\\"', "null", "é x", "\n", "#start"]
+    schema = "text string, n double, at timestamp"
+    rows = [(t, 0.1 + 0.2 if i % 2 else None, None) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, schema).withColumn("at", F.expr("timestamp'2015-01-02 03:04:05.000006'"))
+    files.write_csv(table, f"{scratch}/texts")
+    back = files.read_csv(spark, f"{scratch}/texts", table.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_csv_with_a_value_of_the_wrong_type_is_refused(spark, scratch):
+    files.write_csv(spark.createDataFrame([("x",)], "n string"), f"{scratch}/wrong")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_csv(spark, f"{scratch}/wrong", StructType([StructField("n", LongType())])).collect()
