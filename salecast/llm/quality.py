@@ -2,9 +2,9 @@
 
 A line that many different documents of one host carry is page furniture, not
 content.  Lines are normalised and hashed, the documents that carry each hash
-are counted per host, lines above the limit count as removed, as do lines of
-symbol noise, and a document left with too little text is rejected.  Everything runs as DataFrame
-expressions; no Python touches the rows.
+are counted per host, lines above the limit count as removed, and a document left
+with too little text is rejected.  Everything runs as DataFrame expressions; no
+Python touches the rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ MAX_REPEAT_PERCENT = 30
 
 # A line is furniture once more than this many different documents of a host have it.
 MAX_LINE_DOCUMENTS = 50
-# A line is noise when symbols make up more than this share of its characters.
-MAX_SYMBOL_SHARE = 0.1
 # A document is depleted when less than this share of its characters remains.
 MIN_LEFT_SHARE = 0.3
 
@@ -78,13 +76,11 @@ def text_statistics(text: Column) -> Column:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Lines of a text as (hash, characters, noise), ignoring case, digits and spacing."""
+    """Lines of a text as (hash, characters), ignoring case, digits and spacing."""
     plain = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(
         F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), SPACES, " ")))
     return F.transform(F.filter(plain, lambda line: line != ""), lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), F.length(line).cast("long").alias("chars"),
-        (F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-         > MAX_SYMBOL_SHARE * F.length(line)).alias("noise")))
+        F.xxhash64(line).alias("hash"), F.length(line).cast("long").alias("chars")))
 
 
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
@@ -107,7 +103,7 @@ def screen_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
 
     Returns the id column, the statistics of :func:`text_statistics`,
     ``line_chars`` and ``removed_chars`` (characters of normalised lines, and of
-    those that are furniture or noise), ``base_failed`` and ``kept``.  Null and empty
+    those that are furniture), ``base_failed`` and ``kept``.  Null and empty
     texts have no words and fail; null hosts form one host of their own.  Ids
     must be unique.  An empty table gives an empty result.
     """
@@ -118,12 +114,10 @@ def screen_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
         normalised_lines(F.col(text_column)).alias("lines")))
     lines = profile.select("id", "host", F.xxhash64("lines.hash").alias("content"), F.inline("lines"))
     frequent = checkpointed(frequent_lines(lines, max_line_documents))
-    removed = (lines.filter(~F.col("noise")).join(broadcast_if_small(frequent), ["host", "hash"], "left_semi")
+    removed = (lines.join(broadcast_if_small(frequent), ["host", "hash"], "left_semi")
                .groupBy("id").agg(F.sum("chars").alias("removed_chars")))
     line_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    noise_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x:
-                              total + F.when(x["noise"], x["chars"]).otherwise(0))
-    removed_chars = F.coalesce("removed_chars", F.lit(0).cast("long")) + noise_chars
+    removed_chars = F.coalesce("removed_chars", F.lit(0).cast("long"))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return (profile.join(removed, "id", "left")

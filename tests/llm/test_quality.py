@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -55,7 +56,7 @@ def test_furniture_depletes_only_pages_that_hold_little_else(spark):
         spark.createDataFrame(rows, SCHEMA), max_line_documents=10).collect()}
     assert all(got[i] for i in range(20))
     assert not any(got[100 + i] for i in range(3))
-    assert not got[150], "symbol noise is no content"
+    assert not got[150], "most of its words repeat"
     assert got[200] and got[201]
     assert all(got[300 + i] for i in range(30)), "copies of one document are not furniture"
 
@@ -74,3 +75,28 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("column", ["doc_id", "kept", "base_failed", "n_words"])
 def test_columns(spark, column):
     assert column in screen_documents(spark.createDataFrame([], SCHEMA)).columns
+
+
+def test_verdict_equals_plain_counting(spark):
+    """Random pages of two hosts against dictionaries of which documents hold which line."""
+    rng = random.Random(11)
+    pool = [text_of(300 * i, rng.randint(3, 30)) for i in range(25)]
+    rows = []
+    for i in range(120):
+        own = [text_of(10_000 + 100 * i, rng.randint(0, 40))]
+        lines = rng.sample(pool, rng.randint(0, 6)) + own
+        rows.append((i, "\n".join(lines), rng.choice(["a", "b"]), "", 0))
+    limit, holders, left = 5, {}, {}
+    plain = {i: [re.sub(r"\d+", "0", " ".join(line.lower().split())) for line in text.split("\n")]
+             for i, text, *_ in rows}
+    contents = {i: tuple(line for line in lines if line) for i, lines in plain.items()}
+    for i, _, host, *_ in rows:
+        for line in contents[i]:
+            holders.setdefault((host, line), set()).add(contents[i])
+    for i, _, host, *_ in rows:
+        sizes = [(len(line), len(holders[host, line]) > limit) for line in contents[i]]
+        total = sum(size for size, _ in sizes)
+        left[i] = total - sum(size for size, common in sizes if common) >= 0.3 * total
+    got = screen_documents(spark.createDataFrame(rows, SCHEMA), max_line_documents=limit).collect()
+    assert {r.doc_id: r.kept for r in got} == {r.doc_id: left[r.doc_id] and not r.base_failed for r in got}
+    assert len({r.kept for r in got if not r.base_failed}) == 2
