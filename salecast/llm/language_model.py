@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.llm.common import (
-    checkpointed, hash_words, mix, read_table, split_words, stored, text_slices,
+    broadcast_if_small, checkpointed, hash_words, mix, read_table, split_words, stored, text_slices,
 )
 
 ORDER = 2
@@ -126,14 +126,14 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
     single tokens with one added to each count.
     """
     table, totals = count_grams(texts, order)
-    spark = texts.sparkSession
+    kept = ["n", "low", "total", "weight"]
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             context, suffix = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix"))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(gram_keys(context, suffix).view(np.int64))],
-                names=["context", "suffix", "n", "key"])
+                [*(batch.column(c) for c in kept), pa.array(gram_keys(context, suffix).view(np.int64))],
+                names=[*kept, "key"])
 
     outcomes = totals["tokens"] + totals["words"] + 1
     level = (table.filter("order = 1").select(F.col("suffix").alias("key"), "n")
@@ -141,27 +141,29 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
     levels, start = [], 0.0
     for length in range(2, order + 1):
         first = int(np.array([start_of(length)]).view(np.int64)[0])
-        contexts = level.select(F.col("key").alias("context"), F.col("n").alias("total")).union(
-            spark.createDataFrame([(first, totals["texts"])], "context long, total long"))
         factor = F.lit(1.0)
         for r, value in enumerate(discounts([totals[f"{length}-grams seen {r}"]
                                              for r in range(1, DISCOUNTED + 2)]), 1):
             factor = F.when(F.col("n") == r, value).otherwise(factor)
-        # One occurrence more than counted always leaves something to back off to.
-        # Cheaper to join twice than to keep: there are nearly as many n-grams as words.
-        grams = (table.filter(F.col("order") == length).select("context", "suffix", "n")
-                 .mapInArrow(with_keys, "context long, suffix long, n long, key long").join(contexts, "context")
-                 .join(level.select(F.col("key").alias("suffix"), F.col("p").alias("low")), "suffix")
-                 .select("context", "key", "n", "low", (factor * F.col("n") / (F.col("total") + 1)).alias("p")))
-        weights = checkpointed(grams.groupBy("context").agg(
-            F.log10((1 - F.sum("p")) / F.greatest(1 - F.sum("low"), F.lit(1e-12))).alias("weight")))
+        shorter = level.select(F.col("key").alias("suffix"), F.col("p").alias("low"))
+        seen = (table.filter(F.col("order") == length).select("context", "suffix", "n")
+                .join(broadcast_if_small(shorter), "suffix"))
+        # Its n-grams add up to a context's occurrences.  One more than counted always
+        # leaves something to back off to.
+        total = F.sum("n") + 1
+        weights = checkpointed(seen.groupBy("context").agg(total.alias("total"), F.log10(
+            (1 - F.sum(factor * F.col("n")) / total) / F.greatest(1 - F.sum("low"), F.lit(1e-12))).alias("weight")))
+        grams = (seen.join(broadcast_if_small(weights), "context")
+                 .mapInArrow(with_keys, "n long, low double, total long, weight double, key long")
+                 .withColumn("p", factor * F.col("n") / F.col("total")))
+        weights = weights.drop("total")
         row = weights.filter(F.col("context") == first).first()
         start += row["weight"] if row else 0.0
         levels.append(level.join(weights.withColumnRenamed("context", "key"), "key", "left").select(
             "key", "n", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
             F.log10("p").alias("base") if length == 2 else F.lit(0.0).alias("base"),
             F.lit(int(length == 2)).alias("known")))
-        level = grams.join(weights, "context").select("key", "n", "p", (
+        level = grams.select("key", "n", "p", (
             F.log10("p") - F.log10("low") - F.col("weight")).alias("score"))
     levels.append(level.select("key", "n", "score", F.log10("p").alias("base") if order == 1 else
                                F.lit(0.0).alias("base"), F.lit(int(order == 1)).alias("known")))
