@@ -173,7 +173,7 @@ class BlockParser(HTMLParser):
         if self.open and self.open[-1][1]:
             return
         self.parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-4:]):
+        if self.at["a"]:
             self.linked.append(data + " ")
 
 

@@ -24,8 +24,7 @@ from salecast.llm.common import checkpointed, read_table, split_words, text_slic
 STEM_LETTERS = (4, 5, 6)
 # Labelled documents that the model is fitted on, at most (in expectation).
 LABELLED_ROWS = 20_000
-# Most telling terms that take part, and the least G statistic (about 1 in 10**7 by chance).
-MAX_TERMS = 400
+# Least G statistic of the terms that take part (about 1 in 10**7 by chance).
 MIN_G = 30.0
 FACTORS = 4
 ROUNDS = 400
@@ -58,8 +57,8 @@ def document_terms(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.
 def telling_terms(labelled: DataFrame) -> np.ndarray:
     """Sorted hashes of the terms that differ most between the labels of (text, label).
 
-    Terms are counted by document, first within each batch and then by Spark; at
-    most ``MAX_TERMS`` of them reach the driver.
+    Terms are counted by document, first within each batch and then by Spark; those
+    that pass the test reach the driver, which the number of labelled rows bounds.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +80,7 @@ def telling_terms(labelled: DataFrame) -> np.ndarray:
     def part(observed, expected):
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
     g = 2 * (part(F.col("k"), F.col("n") * share) + part(F.col("n") - F.col("k"), F.col("n") * (1 - share)))
-    rows = (counts.select("term", g.alias("g")).filter(F.col("g") >= MIN_G)
-            .orderBy(F.desc("g"), "term").limit(MAX_TERMS).collect())
+    rows = (counts.select("term", g.alias("g")).filter(F.col("g") >= MIN_G).collect())
     return np.sort(np.array([r["term"] for r in rows], np.int64).view(np.uint64))
 
 
