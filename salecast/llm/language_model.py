@@ -15,6 +15,7 @@ the others are looked up by a shuffle, so no frequent word gathers in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.llm.common import (
-    broadcast_if_small, checkpointed, hash_words, mix, read_table, split_words, stored, text_slices,
+    broadcast_if_small, checkpointed, hash_words, mix, read_table, short_lived_folder, shuffle_files_freed,
+    split_words, stored, text_slices,
 )
+from salecast.sources.store import write_parquet
 
 ORDER = 2
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Entries of the model that every task holds.
 FREQUENT = 500_000
+PARTS = 4
 # Size of the filter that spares lookups of n-grams the model doesn't hold: 2 ** 27 bits, 16 MB.
 FILTER_BITS = 27
 # Text handled at once; its n-grams take a hundred times as much memory.
@@ -71,7 +75,7 @@ def token_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.
     return np.diff(bounds) + 1, grams
 
 
-def count_grams(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[str, int]]:
+def count_grams(texts: DataFrame, folder: str, order: int = ORDER) -> tuple[DataFrame, dict[str, int]]:
     """Stored n-gram counts (order, context, suffix, n), partitioned by order, and their totals.
 
     Totals are ``tokens``, distinct ``words``, ``texts``, and how many n-grams of
@@ -98,8 +102,9 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
             "texts": F.sum(F.when(word & (F.col("suffix") == end), F.col("n")))}
     sums |= {f"{k}-grams seen {r}": F.count(F.when((F.col("order") == k) & (F.col("n") == r), 1))
              for k in range(2, order + 1) for r in range(1, DISCOUNTED + 2)}
-    table = stored(counts.observe(seen, *[column.alias(name) for name, column in sums.items()]), "ngrams", ["order"])
-    return table, {name: value or 0 for name, value in seen.get.items()}
+    with shuffle_files_freed(texts.sparkSession):
+        write_parquet(counts.observe(seen, *[column.alias(name) for name, column in sums.items()]), folder, ["order"])
+    return texts.sparkSession.read.schema(GRAMS).parquet(folder), {name: value or 0 for name, value in seen.get.items()}
 
 
 def discounts(seen: list[int]) -> list[float]:
@@ -119,13 +124,21 @@ def discounts(seen: list[int]) -> list[float]:
 
 
 def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[str, float]]:
+    """:func:`model_of_counts` of the n-grams of (text); their counts are removed afterwards."""
+    with short_lived_folder(texts.sparkSession, "ngrams") as folder:
+        return model_of_counts(*count_grams(texts, folder, order), order)
+
+
+def model_of_counts(table: DataFrame, totals: dict[str, int], order: int) -> tuple[DataFrame, dict[str, float]]:
     """The lookup table (key, n, score, base, known) of a model of (text), and its constants.
 
     ``score`` is what an n-gram adds to a text's log10 probability, beside the
     constants ``start`` per text and ``token`` per token; ``base`` is the same for
     single tokens with one added to each count.
+
+    N-grams are scored in :data:`PARTS` by context, one after the other, so that only one
+    part's shuffle files exist at a time.
     """
-    table, totals = count_grams(texts, order)
     kept = ["n", "low", "total", "weight"]
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +149,8 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
                 names=[*kept, "key"])
 
     outcomes = totals["tokens"] + totals["words"] + 1
-    level = (table.filter("order = 1").select(F.col("suffix").alias("key"), "n")
-             .withColumn("p", (F.col("n") + 1) / outcomes).withColumn("score", F.log10(F.col("n") + 1)))
+    level = stored(table.filter("order = 1").select(F.col("suffix").alias("key"), "n")
+                   .withColumn("p", (F.col("n") + 1) / outcomes).withColumn("score", F.log10(F.col("n") + 1)), "words")
     levels, start = [], 0.0
     for length in range(2, order + 1):
         first = int(np.array([start_of(length)]).view(np.int64)[0])
@@ -153,18 +166,22 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
         total = F.sum("n") + 1
         weights = checkpointed(seen.groupBy("context").agg(total.alias("total"), F.log10(
             (1 - F.sum(factor * F.col("n")) / total) / F.greatest(1 - F.sum("low"), F.lit(1e-12))).alias("weight")))
-        grams = (seen.join(broadcast_if_small(weights), "context")
-                 .mapInArrow(with_keys, "n long, low double, total long, weight double, key long")
-                 .withColumn("p", factor * F.col("n") / F.col("total")))
+        part_of = F.pmod(F.xxhash64("context"), F.lit(PARTS))
+        p = factor * F.col("n") / F.col("total")
+        scored = [stored(
+            seen.filter(part_of == part).join(broadcast_if_small(weights.filter(part_of == part)), "context")
+            .mapInArrow(with_keys, "n long, low double, total long, weight double, key long")
+            .select("key", "n", *([p.alias("p")] if length < order else []),
+                    (F.log10(p) - F.log10("low") - F.col("weight")).alias("score")), "scored-ngrams")
+            for part in range(PARTS)]
         weights = weights.drop("total")
         row = weights.filter(F.col("context") == first).first()
         start += row["weight"] if row else 0.0
-        levels.append(level.join(weights.withColumnRenamed("context", "key"), "key", "left").select(
+        levels.append(stored(level.join(weights.withColumnRenamed("context", "key"), "key", "left").select(
             "key", "n", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
             F.log10("p").alias("base") if length == 2 else F.lit(0.0).alias("base"),
-            F.lit(int(length == 2)).alias("known")))
-        level = grams.select("key", "n", "p", (
-            F.log10("p") - F.log10("low") - F.col("weight")).alias("score"))
+            F.lit(int(length == 2)).alias("known")), "contexts"))
+        level = reduce(DataFrame.union, scored)
     levels.append(level.select("key", "n", "score", F.log10("p").alias("base") if order == 1 else
                                F.lit(0.0).alias("base"), F.lit(int(order == 1)).alias("known")))
     entries = levels[0]
@@ -173,7 +190,7 @@ def build_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, dict[s
     # The lowest bit marks entries; rows that look nothing up leave it out.
     entries = entries.select(F.col("key").bitwiseOR(F.lit(1)).alias("key"), "n", "score", F.when(
         F.col("known") == 1, F.col("base") + float(np.log10(outcomes))).otherwise(0.0).alias("base"), "known")
-    return stored(entries, "language-model"), {
+    return entries, {
         "start": start, "token": -float(np.log10(outcomes)), "tokens": totals["tokens"]}
 
 
