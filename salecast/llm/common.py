@@ -66,17 +66,6 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def short_lived_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """A new folder in the shared work folder, removed with all it holds at the end."""
-    path = attempt_dir(f"{work_root(spark)}/corpus", name)
-    try:
-        yield path
-    finally:
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is within the bound.
 
