@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salecast.functions import dates, shops, stats
+from salecast.functions import dates, shops, sizing, stats
 
 # Default outlier limits: largest daily count kept, and the price that is too big.
 MAX_DAILY_COUNT = 1000.0
@@ -69,14 +69,18 @@ def price_mode(kept: DataFrame) -> DataFrame:
 def impute_price_mode(kept: DataFrame) -> DataFrame:
     """Replace negative prices by the modal price of the item and month.
 
-    Non-negative lines pass through untouched; only negative-price lines are
-    joined to the modal-price table, so the bulk of the fact table never moves.
+    Non-negative lines pass through untouched, and modes are computed only for the
+    items and months that hold a negative price, so the bulk of the lines never moves.
     """
     cols = kept.columns
     negative = F.coalesce(F.col("item_price") < 0, F.lit(False))
     good = kept.where(~negative)
     bad = kept.where(negative)
-    modes = price_mode(kept).select("item_id", "date_block_num", "price_mode")
+    wanted = bad.select("item_id", "date_block_num").distinct()
+    if sizing.fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    peers = good.join(wanted, ["item_id", "date_block_num"], "left_semi")
+    modes = price_mode(peers).select("item_id", "date_block_num", "price_mode")
     repaired = (bad.join(modes, ["item_id", "date_block_num"], "left")
                 .withColumn("item_price", F.col("price_mode"))
                 .select(*cols))

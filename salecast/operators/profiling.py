@@ -205,21 +205,63 @@ def pair_sales_series(clean_remapped: DataFrame, shop_id: int = 31, item_id: int
             .where("_shop AND _item").select("date_block_num", "item_cnt_M_sum"))
 
 
-def shop_revenue_trend(deltas: DataFrame, shops: Sequence[int] = (2, 10, 25),
-                       last_month: int = 33) -> DataFrame:
-    """Monthly shop revenue delta of the chosen shops, history months only."""
-    return (deltas.where(F.col("shop_id").isin(*shops)
-                         & (F.col("date_block_num") <= last_month))
-            .groupBy("shop_id", "date_block_num")
-            .agg(F.max("shop_revenue_M_delta").alias("shop_revenue_M_delta")))
-
-
-def category_revenue_trend(deltas: DataFrame,
-                           labels: Sequence[str] = ("movie", "games", "gifts")) -> DataFrame:
-    """Monthly category revenue delta of the chosen labels, forecast month included."""
-    return (deltas.where(F.col("category").isin(*labels))
-            .groupBy("category", "date_block_num")
-            .agg(F.max("category_revenue_M_delta").alias("category_revenue_M_delta")))
+def revenue_trend(cells: DataFrame, key: str, revenue: str) -> DataFrame:
+    """Relative deviation of a group's monthly revenue from its mean over all frame rows.
+
+    ``cells`` has one row per group and month: ``revenue``, which all frame rows of the
+    group share that month, and ``rows``, their number.  So the frame isn't needed.
+    """
+    group = Window.partitionBy(key)
+    mean = F.sum(F.col("revenue") * F.col("rows")).over(group) / F.sum("rows").over(group)
+    delta = F.when(F.col("mean") == 0, 0.0).otherwise((F.col("revenue") - F.col("mean")) / F.col("mean"))
+    return cells.withColumn("mean", mean).select(key, "date_block_num", delta.alias(f"{revenue}_delta"))
+
+
+def _cells(rows: DataFrame, month_stats: DataFrame, key: str) -> DataFrame:
+    """Group months with their number of frame rows and their revenue, 0 without statistics."""
+    price, units = F.col(f"{key}_item_price_M_avg"), F.col(f"{key}_item_cnt_M_sum")
+    return (rows.join(month_stats, [key, "date_block_num"], "left")
+            .select(key, "date_block_num", "rows", F.coalesce(price * units, F.lit(0.0)).alias("revenue")))
+
+
+def shop_revenue_trend(monthly: DataFrame, wanted: DataFrame, shop_stats: DataFrame, known_shops: DataFrame,
+                       shops: Sequence[int] = (2, 10, 25), forecast_month: int = 34) -> DataFrame:
+    """Monthly shop revenue delta of the chosen shops, history months only.
+
+    ``monthly`` has the pairs sold per month and ``wanted`` the pairs to forecast.  A shop
+    has a frame row per item active in each month that it sold in, and one per wanted pair.
+    """
+    chosen = F.col("shop_id").isin(*shops)
+    items = monthly.groupBy("date_block_num").agg(F.count_distinct("item_id").alias("rows"))
+    history = monthly.where(chosen).select("shop_id", "date_block_num").distinct().join(items, "date_block_num")
+    ahead = wanted.where(chosen).groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows = (history.select("shop_id", "date_block_num", "rows")
+            .union(ahead.select("shop_id", F.lit(forecast_month).cast("int"), "rows"))
+            .join(known_shops.select("shop_id"), "shop_id", "left_semi"))
+    return (revenue_trend(_cells(rows, shop_stats, "shop_id"), "shop_id", "shop_revenue_M")
+            .where(F.col("date_block_num") < forecast_month))
+
+
+def category_revenue_trend(monthly: DataFrame, wanted: DataFrame, category_stats: DataFrame,
+                           known_shops: DataFrame, item_labels: DataFrame,
+                           labels: Sequence[str] = ("movie", "games", "gifts"),
+                           forecast_month: int = 34) -> DataFrame:
+    """Monthly category revenue delta of the chosen labels, forecast month included.
+
+    A category has a frame row per known shop and item of the category active in a month.
+    """
+    known = known_shops.select("shop_id")
+    chosen = item_labels.where(F.col("category").isin(*labels)).select("item_id", "category")
+    shops = monthly.join(known, "shop_id", "left_semi").groupBy("date_block_num").agg(
+        F.count_distinct("shop_id").alias("shops"))
+    items = (monthly.select("date_block_num", "item_id").distinct().join(chosen, "item_id")
+             .groupBy("category", "date_block_num").agg(F.count(F.lit(1)).alias("items")))
+    ahead = (wanted.join(known, "shop_id", "left_semi").join(chosen, "item_id")
+             .groupBy("category").agg(F.count(F.lit(1)).alias("rows")))
+    rows = (items.join(shops, "date_block_num")
+            .select("category", "date_block_num", (F.col("items") * F.col("shops")).alias("rows"))
+            .union(ahead.select("category", F.lit(forecast_month).cast("int"), "rows")))
+    return revenue_trend(_cells(rows, category_stats, "category"), "category", "category_revenue_M")
 
 
 def approx_active_counts(clean_remapped: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -227,7 +227,7 @@ def leak_free_revenue_deltas(spark: SparkSession, base_dir: str, fit_before: int
 
 
 def _interval(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    frame = RetailData(spark, base_dir).framed
+    frame = RetailData(spark, base_dir).unit_frame
     return frame.select("shop_id", "item_id", "date_block_num",
                         features.recency_intervals(frame)[name].alias(name))
 
@@ -254,7 +254,7 @@ def item_last_sale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row lags of the pair's clipped monthly unit sum."""
-    frame = RetailData(spark, base_dir).framed
+    frame = RetailData(spark, base_dir).unit_frame
     lags = features.row_lags(["item_cnt_M_sum"])
     return frame.select("shop_id", "item_id", "date_block_num",
                         *[e.alias(n) for n, e in lags.items()])
@@ -262,7 +262,7 @@ def count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calendar_count_lags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar lags of the pair's clipped monthly unit sum."""
-    frame = RetailData(spark, base_dir).framed
+    frame = RetailData(spark, base_dir).unit_frame
     lags = features.calendar_lags(["item_cnt_M_sum"])
     return frame.select("shop_id", "item_id", "date_block_num",
                         *[e.alias(n) for n, e in lags.items()])
@@ -302,7 +302,7 @@ def holiday_panel_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holiday counts of each row's month, for every row of the monthly frame."""
     data = RetailData(spark, base_dir)
     return holidays.holiday_panel_features(
-        data.combined, holidays.holiday_calendar(data.tables.holidays))
+        data.unit_frame, holidays.holiday_calendar(data.tables.holidays))
 
 
 def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,15 +352,17 @@ def pair_sales_series(spark: SparkSession, base_dir: str, shop_id: int = 31,
 
 def shop_revenue_trend(spark: SparkSession, base_dir: str, shops=(2, 10, 25)) -> DataFrame:
     """Monthly shop revenue deltas of chosen shops."""
-    deltas = RetailData(spark, base_dir).revenue_deltas()
-    return profiling.shop_revenue_trend(deltas, shops)
+    data = RetailData(spark, base_dir)
+    return profiling.shop_revenue_trend(data.monthly, data.wanted_pairs, data.shop_stats, data.shop_cities,
+                                        shops)
 
 
 def category_revenue_trend(spark: SparkSession, base_dir: str,
                            labels=("movie", "games", "gifts")) -> DataFrame:
     """Monthly category revenue deltas of chosen labels."""
-    deltas = RetailData(spark, base_dir).revenue_deltas()
-    return profiling.category_revenue_trend(deltas, labels)
+    data = RetailData(spark, base_dir)
+    return profiling.category_revenue_trend(data.monthly, data.wanted_pairs, data.category_stats,
+                                            data.shop_cities, data.item_labels, labels)
 
 
 def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -433,6 +435,7 @@ def csv_import(spark: SparkSession, csv_dir: str) -> DataFrame:
 def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed table a restartable streaming ingest of the feed writes."""
     root = store.job_dir(spark, "stream_ingest_sales", base_dir)
+    store.refuse_changed_files(spark, f"{root}/files", table_path(spark, base_dir, "sales_daily"))
     source = read_stream(spark, base_dir, "sales_daily")
     query = stream_ingest.start_ingest(source, f"{root}/typed", f"{root}/quarantine",
                                        f"{root}/checkpoint")
@@ -443,6 +446,7 @@ def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly totals maintained by a restartable streaming query over the feed."""
     root = store.job_dir(spark, "streaming_monthly_sales", base_dir)
+    store.refuse_changed_files(spark, f"{root}/files", table_path(spark, base_dir, "sales_daily"))
     source = read_stream(spark, base_dir, "sales_daily")
     query = stream_monthly.start_monthly(source, f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
@@ -456,7 +460,9 @@ DEFAULT_PANEL_BUILT_THROUGH = "2015-10-01T00:00:00+00:00"
 def incremental_panel_update(spark: SparkSession, base_dir: str,
                              built_through: str = DEFAULT_PANEL_BUILT_THROUGH) -> DataFrame:
     """The stored monthly panel after applying lines received after ``built_through``."""
-    root = store.job_dir(spark, "incremental_panel_update", base_dir, built_through)
+    lists = [table_path(spark, base_dir, name) for name in ("item_catalog", "categories")]
+    root = store.job_dir(spark, "incremental_panel_update", base_dir, built_through,
+                         store.input_version(spark, lists))
     return incremental.update_panel(spark, RetailTables(spark, base_dir).frames(), root,
                                     built_through)
 

@@ -135,6 +135,21 @@ class RetailData:
         return forecast.combined_monthly_frame(self.panel_stats, self.forecast_rows,
                                                self.shop_cities)
 
+    @cached_property
+    def wanted_pairs(self) -> DataFrame:
+        """The distinct pairs to forecast, alias shops merged."""
+        return self.pair_keys.where("pair_rank = 1").select("shop_id", "item_id")
+
+    @cached_property
+    def unit_frame(self) -> DataFrame:
+        """Keys and units of the combined frame, without statistics or prices, by item_id."""
+        ahead = self.wanted_pairs.select(
+            "shop_id", "item_id", F.lit(forecast.FORECAST_MONTH).cast("int").alias("date_block_num"),
+            F.lit(0.0).alias("item_cnt_M_sum"))
+        rows = self.panel.select(*ahead.columns).union(ahead)
+        return features.partition_by_item(
+            rows.join(self.shop_cities.select("shop_id"), "shop_id", "left_semi").select(*ahead.columns))
+
     @cached_property
     def months(self) -> DataFrame:
         """Distinct month indexes of the combined frame, without building it.

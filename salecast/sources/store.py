@@ -43,6 +43,26 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return f"{count}:{total}"
 
 
+def refuse_changed_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Record the files under ``path`` in ``folder``; an error if a recorded one has changed.
+
+    A stream reads each file once, so its output would silently keep the old content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path", "length", F.unix_micros("modificationTime").alias("modified")))
+    try:
+        known = spark.read.schema(files.schema).option("recursiveFileLookup", True).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], files.schema)
+    newer = files.join(known, files.columns, "left_anti")
+    changed = newer.join(known, "path", "left_semi").select("path").first()
+    if changed:
+        raise ValueError(f"{changed.path} has changed since the stream read it; start a new folder")
+    write_parquet(newer, attempt_dir(folder, "files"))
+
+
 def attempt_dir(base: str, label: str = "run") -> str:
     """A new, unique folder under ``base`` for one write attempt."""
     return f"{base}/{label}-{uuid.uuid4().hex}"

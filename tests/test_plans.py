@@ -5,6 +5,7 @@ import contextlib
 import io
 
 from salecast.operators import panel
+from salecast.plans import jobs
 from salecast.plans.retail import RetailData
 from salecast.sources.tables import RetailTables
 from support import data_dir
@@ -60,3 +61,16 @@ def test_panel_is_never_shuffled(spark):
         node = node.children().apply(0)
     assert sum("Join" in name for name in side) == 6
     assert not any("Join" in name for name in side[side.index("Exchange"):])
+
+
+def test_trends_and_unit_features_build_no_more_than_they_need(spark, monkeypatch):
+    def unwanted(*_):
+        raise AssertionError("not needed here")
+
+    base = data_dir("sf0.001")
+    monkeypatch.setattr(panel, "panel_group_stats", unwanted)
+    for job in (jobs.count_lags, jobs.pair_last_sale, jobs.item_first_sale, jobs.holiday_panel_features):
+        assert job(spark, base).columns[:3] == ["shop_id", "item_id", "date_block_num"]
+    monkeypatch.setattr(panel, "monthly_panel", unwanted)
+    assert jobs.shop_revenue_trend(spark, base).columns[1] == "date_block_num"
+    assert jobs.category_revenue_trend(spark, base).columns[1] == "date_block_num"
