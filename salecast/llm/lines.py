@@ -133,13 +133,14 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id",
     """
     removed = checkpointed(repeated_chunks(documents.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))))
-    kept = [c for c in documents.columns if c not in ("n_lines", "n_removed_lines")]
-    # The given columns travel in one of their own, so none can clash with those added here.
-    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    cut = (whole.join(broadcast_if_small(removed), F.col(f"row.`{id_column}`") == F.col("id"), "left")
-           .select("row", drop_chunks(F.col(f"row.`{text_column}`").cast("string"), F.col("removed")).alias("cut")))
-    return cut.select(*[(F.col("cut.text") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in kept],
-                      "cut.n_lines", "cut.n_removed_lines")
+    documents = documents.drop("n_lines", "n_removed_lines")
+    # Longer than any given name, so that none can clash.
+    spare = "_" * (1 + max(map(len, documents.columns)))
+    places = removed.select(F.col("id").alias(id_column), F.col("removed").alias(f"{spare}removed"))
+    cut = (documents.join(broadcast_if_small(places), id_column, "left")
+           .withColumn(f"{spare}left", drop_chunks(F.col(text_column).cast("string"), F.col(f"{spare}removed"))))
+    return cut.select(*[F.col(f"{spare}left.text").alias(c) if c == text_column else F.col(f"`{c}`")
+                        for c in documents.columns], f"{spare}left.n_lines", f"{spare}left.n_removed_lines")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
