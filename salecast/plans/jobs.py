@@ -8,13 +8,15 @@ incremental upkeep, models) write under :func:`salecast.session.work_root`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.operators import (
-    cleaning, dimensions, features, forecast, holidays, panel, profiling,
+    cleaning, demand, dimensions, features, forecast, holidays, panel, profiling,
 )
-from salecast.plans import ensemble, incremental, modeling, tuning
+from salecast.plans import ensemble, incremental, modeling, rolling, tuning
 from salecast.plans.retail import RetailData
 from salecast.sources import files, schemas, store
 from salecast.sources.tables import RetailTables, read_stream, table_path
@@ -375,6 +377,34 @@ def shop_item_return_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.shop_item_return_rates(RetailData(spark, base_dir).clean_remapped)
 
 
+def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item's ten closest partners per month among items sold in the same shop on the same day."""
+    return demand.basket_pairs(RetailData(spark, base_dir).clean_remapped)
+
+
+def holiday_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold on each holiday per category, beside those of the same weekday in the weeks around."""
+    data = RetailData(spark, base_dir)
+    return demand.holiday_uplift(data.clean, data.item_labels, data.tables.holidays)
+
+
+def price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly the units of each category react to price changes."""
+    data = RetailData(spark, base_dir)
+    return demand.price_elasticity(profiling.price_change_events(data.clean), data.item_labels)
+
+
+def stockout_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusually long runs of days on which a shop didn't sell an item, and whether others did."""
+    return demand.stockout_gaps(RetailData(spark, base_dir).clean_remapped)
+
+
+def new_item_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of requested items that never sold, from the first months of earlier newcomers."""
+    data = RetailData(spark, base_dir)
+    return demand.new_item_forecast(data.pair_keys, data.monthly, data.panel, data.item_labels)
+
+
 def approx_active_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate active shops and items per month."""
     return profiling.approx_active_counts(RetailData(spark, base_dir).clean_remapped)
@@ -479,18 +509,23 @@ def _table_version(spark: SparkSession, base_dir: str) -> str:
     return f"{MODEL_TABLE_VERSION}:{store.input_version(spark, paths)}"
 
 
-def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The model table, written once per input before any training reads it."""
-    root = store.job_dir(spark, "model_table", base_dir, _table_version(spark, base_dir))
+def _stored_once(spark: SparkSession, root: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored under ``root``; made and written there if there is none."""
     done = sorted(c["path"] for c in store.commits(spark, f"{root}/commits"))
     if not done:
         path = store.attempt_dir(f"{root}/table")
-        store.write_parquet(RetailData(spark, base_dir).model_table, path)
+        store.write_parquet(make(), path)
         store.commit(spark, f"{root}/commits", {"path": path})
         done = [path]
     return spark.read.parquet(done[0])
 
 
+def stored_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table, written once per input before any training reads it."""
+    root = store.job_dir(spark, "model_table", base_dir, _table_version(spark, base_dir))
+    return _stored_once(spark, root, lambda: RetailData(spark, base_dir).model_table)
+
+
 def _model_data(spark: SparkSession, base_dir: str) -> modeling.ModelData:
     root = store.job_dir(spark, "binned_table", base_dir, _table_version(spark, base_dir))
     return modeling.bin_model_table(spark, stored_model_table(spark, base_dir), root)
@@ -569,6 +604,17 @@ def ensemble_backtest(spark: SparkSession, base_dir: str,
                                       _models_root(spark, base_dir, settings), settings)
 
 
+def rolling_backtest(spark: SparkSession, base_dir: str,
+                     settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
+    """Errors of forecasts of the last twelve known months, each from earlier months alone."""
+    root = store.job_dir(spark, "rolling_backtest", base_dir, _table_version(spark, base_dir))
+    table = _stored_once(spark, f"{root}/features",
+                         lambda: rolling.backtest_table(RetailData(spark, base_dir)))
+    data = rolling.backtest_data(spark, table, root)
+    models = store.job_dir(spark, "rolling_models", base_dir, _table_version(spark, base_dir), settings)
+    return rolling.rolling_backtest(spark, table, data, models, settings)
+
+
 def forecast_submission(spark: SparkSession, base_dir: str,
                         settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """Raw tables to the averaged next-month submission, written as CSV.
