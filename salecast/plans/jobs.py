@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.operators import (
-    cleaning, demand, dimensions, features, forecast, holidays, panel, profiling,
+    cleaning, demand, dimensions, drift, features, forecast, holidays, panel, profiling,
 )
 from salecast.plans import ensemble, incremental, modeling, rolling, tuning
 from salecast.plans.retail import RetailData
@@ -586,6 +586,16 @@ def feature_importance(spark: SparkSession, base_dir: str,
     return modeling.feature_importance(spark, data, models[modeling.VALIDATION_MONTH])
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature in the forecast month differs from the training months."""
+    month = F.col("date_block_num")
+    rows = (stored_model_table(spark, base_dir)
+            .where((month < modeling.VALIDATION_MONTH) | (month == modeling.FORECAST_MONTH))
+            .withColumn("trained", month < modeling.VALIDATION_MONTH))
+    numbers = [c for c in features.feature_columns() if c not in modeling.CATEGORICAL]
+    return drift.feature_drift(rows, modeling.CATEGORICAL, numbers)
+
+
 def forecast_error_report(spark: SparkSession, base_dir: str,
                           settings: modeling.GbtSettings = modeling.GbtSettings()) -> DataFrame:
     """The model's errors in the validation month by category and city, beside last month's units."""
