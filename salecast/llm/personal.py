@@ -38,8 +38,6 @@ PROPOSED = {
     "phone": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){7,14}+(?![0-9A-Za-z])",
 }
 CONTEXT = 24
-# Proposals to learn from, at most, chosen by hash; all proposals are judged.
-LEARNING_ROWS = 20_000
 # Share of the selected proposals that must be certain spans.
 PRECISION = 0.95
 TREES, DEPTH = 20, 3
@@ -120,33 +118,31 @@ def _features() -> dict[str, Column]:
     return {name: value.cast("double") for name, value in features.items()}
 
 
-def _judged(proposals: DataFrame, learning_rows: int) -> DataFrame | None:
+def _judged(proposals: DataFrame) -> DataFrame | None:
     """Proposals that pass the calibrated threshold, with their score; None if nothing can be learnt.
 
-    Each half of the texts is judged by trees that learnt from the other half, so that a
-    proposal can't speak against itself.
+    Each half of the texts is judged by trees that learnt from all proposals of the other
+    half, so that a proposal can't speak against itself.  The threshold counts all proposals.
     """
     features = _features()
-    table = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        proposals.withColumns(features)).select("id", "kind", "start", "end", "label", "features")
     half = F.pmod(F.xxhash64("id"), F.lit(2))
-    known = checkpointed(table.orderBy(F.xxhash64("id", "kind", "start"), "id", "kind", "start")
-                         .limit(learning_rows).withColumn("half", half))
+    table = checkpointed(VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        proposals.withColumns(features))
+        .select("id", "kind", "start", "end", "label", "features", half.alias("half")))
     models = []
     for number in range(2):
-        others = known.filter(F.col("half") != number)
+        others = table.filter(F.col("half") != number)
         if others.select("label").distinct().count() < 2:
             return None
         models.append(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=LEAF_ROWS, seed=0)
                       .fit(others))
 
-    def scored(rows: DataFrame) -> DataFrame:
-        parts = [model.transform(rows.filter(half == number)) for number, model in enumerate(models)]
-        return parts[0].unionByName(parts[1]).withColumn(
-            "score", F.round(vector_to_array(F.col("probability"))[1], 3))
+    parts = [model.transform(table.filter(F.col("half") == number)) for number, model in enumerate(models)]
+    scored = parts[0].unionByName(parts[1]).withColumn(
+        "score", F.round(vector_to_array(F.col("probability"))[1], 3))
 
     # At most a thousand different scores.
-    curve = (scored(known).groupBy("score").agg(F.sum("label").alias("right"), F.count("label").alias("all"))
+    curve = (scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("label").alias("all"))
              .orderBy(F.desc("score")).collect())
     threshold, right, selected = None, 0, 0
     for row in curve:
@@ -155,7 +151,7 @@ def _judged(proposals: DataFrame, learning_rows: int) -> DataFrame | None:
             threshold = row.score
     if threshold is None:
         return None
-    return scored(table).filter(F.col("score") >= threshold)
+    return scored.filter(F.col("score") >= threshold)
 
 
 def _best_of_overlapping(spans: DataFrame) -> DataFrame:
@@ -168,8 +164,7 @@ def _best_of_overlapping(spans: DataFrame) -> DataFrame:
     return runs.groupBy("id", "run").agg(best.alias("span")).select("id", "span.*")
 
 
-def personal_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   learning_rows: int = LEARNING_ROWS) -> DataFrame:
+def personal_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All personal data found: id, kind, start, end and whether the span is certain.
 
     Null and empty texts have none.  Without certain spans, or without counter-examples,
@@ -188,7 +183,7 @@ def personal_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
              F.count("from").alias("touches")))
     # A proposal that only touches a certain span is neither an example nor new.
     fresh = proposals.filter("touches = 0 OR label = 1")
-    judged = _judged(fresh, learning_rows)
+    judged = _judged(fresh)
     if judged is None:
         return certain
     added = _best_of_overlapping(judged.filter("label = 0"))

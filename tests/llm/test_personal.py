@@ -81,5 +81,22 @@ def test_trees_add_proposals_that_look_alike(spark):
     assert (5001, 12, 26) in [(r.id, r.start, r.end) for r in added]
 
 
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    learnt = []
+
+    class Counting(personal.GBTClassifier):
+        def fit(self, dataset, params=None):
+            learnt.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(personal, "GBTClassifier", Counting)
+    monkeypatch.setattr(personal, "TREES", 1)
+    # Made-up phone numbers and order numbers, one in each text.
+    table = spark.range(21_000).selectExpr(
+        "id AS doc_id", "concat('number ', if(id % 2 = 0, '+1201', ''), 5550000 + id, '0 here') AS text")
+    personal.personal_spans(table)
+    assert len(learnt) == 2 and sum(learnt) == 21_000
+
+
 def test_empty_table(spark):
     assert personal.personal_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
