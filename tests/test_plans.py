@@ -63,6 +63,25 @@ def test_panel_is_never_shuffled(spark):
     assert not any("Join" in name for name in side[side.index("Exchange"):])
 
 
+def test_feature_rows_are_neither_moved_nor_stored(spark):
+    data = RetailData(spark, data_dir("sf0.001"))
+    for frame in (data.feature_base, data.revenue_deltas(33), data.revenue_frame, data.unit_frame):
+        node = frame._jdf.queryExecution().executedPlan().inputPlan()
+        above = []  # operators that the rows pass after history and forecast month are stacked
+        while node.children().size() and node.nodeName() != "Union":
+            above.append(node.nodeName())
+            node = node.children().apply(0)
+        assert node.nodeName() == "Union"
+        assert "Exchange" not in above
+
+
+def test_panel_has_more_tasks_than_its_small_tables_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_ROWS", 100)
+    sold = spark.range(60).selectExpr("id AS shop_id", "id AS item_id", "0 AS date_block_num")
+    assert panel.panel_tasks(sold) == 36
+    assert panel.monthly_grid(sold, 36).rdd.getNumPartitions() == 36
+
+
 def test_trends_and_unit_features_build_no_more_than_they_need(spark, monkeypatch):
     def unwanted(*_):
         raise AssertionError("not needed here")
