@@ -75,6 +75,38 @@ def test_feature_rows_are_neither_moved_nor_stored(spark):
         assert "Exchange" not in above
 
 
+def test_panel_rows_are_never_sorted_for_a_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only broadcasts that are asked for
+    try:
+        data = RetailData(spark, data_dir("sf0.001"))
+        node = data.panel_stats._jdf.queryExecution().executedPlan().inputPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    passed = []
+    while node.children().size() and node.nodeName() != "Exchange":
+        passed.append(node.nodeName())
+        node = node.children().apply(0)
+    assert sum("Join" in name for name in passed) == 6
+    assert "Sort" not in passed
+
+
+def test_forecast_prices_build_only_the_rows_that_hold_them(spark, monkeypatch):
+    def unwanted(*_):
+        raise AssertionError("the whole grid isn't needed")
+
+    monkeypatch.setattr(panel, "monthly_grid", unwanted)
+    assert RetailData(spark, data_dir("sf0.001")).carried.count() > 0
+
+
+def test_latest_keys_are_the_last_months_of_the_grid(spark):
+    sold = spark.createDataFrame([(1, 7, 0), (2, 8, 0), (1, 8, 2), (3, 7, 3)],
+                                 "shop_id long, item_id long, date_block_num int")
+    pairs = spark.createDataFrame([(1, 7), (2, 7), (1, 8), (3, 8), (9, 7)], "shop_id long, item_id long")
+    for small in (True, False):
+        rows = {tuple(r) for r in panel.latest_keys(sold, pairs, small).collect()}
+        assert rows == {(1, 7, 0), (2, 7, 0), (1, 8, 2)}
+
+
 def test_panel_has_more_tasks_than_its_small_tables_ask_for(spark, monkeypatch):
     monkeypatch.setattr(panel, "TASK_ROWS", 100)
     sold = spark.range(60).selectExpr("id AS shop_id", "id AS item_id", "0 AS date_block_num")
