@@ -33,6 +33,8 @@ GROUPS = (50, 200, 800)
 SMALL_SHARES = (1 / 16, 1 / 8)
 # Documents of one length that are ranked together.
 RANKED_TOGETHER = 100_000
+# Text tokenised at once, which bounds what a task holds beside the words it remembers.
+SLICE_BYTES = 3_000_000
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -51,7 +53,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
         key = zlib.crc32(shared.value.encode())  # one tokenizer per worker process
         tokenizer = _tokenizers.get(key) or _tokenizers.setdefault(key, WordTokenizer(shared.value))
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 ids, bounds = tokenizer.encode_all(part.column("text"))
                 rows = []
                 for number, a, b in zip(part.column("id").to_pylist(), bounds, bounds[1:]):

@@ -84,6 +84,7 @@ class WordTokenizer:
         codes[firsts] = len(self.starts) - 1 + np.arange(len(heads))
         lengths = np.diff(starts)[codes]
         ends = np.cumsum(lengths)
-        places = np.repeat(starts[codes] - (ends - lengths), lengths)
-        places += np.arange(len(places))
+        # Places fit 32 bits, which halves the largest arrays of a task.
+        places = np.repeat((starts[codes] - (ends - lengths)).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
         return flat[places], np.concatenate(([0], ends[np.cumsum(counts) - 1]))

@@ -1,12 +1,14 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from salecast.llm.packing import pack_documents, plan_sequences
-from salecast.llm.tokens import tokenizer_json
+from salecast.llm.tokens import WordTokenizer, tokenizer_json
 
 SCHEMA = "doc_id long, text string, piece int, length string"
 TEXTS = [None, "", " ", "  ", "a", "a\n", " a \n b", "two  spaces", "tab\t x", "nbsp  y", "don't we'll",
@@ -45,6 +47,18 @@ def test_every_token_has_one_place(spark):
     assert len(sequences) <= 1.02 * total / 256 + 1
 
 
+def test_tokens_take_little_memory():
+    tokenizer = WordTokenizer(tokenizer_json())
+    texts = pa.array(["internationalisation0123456789 " * 1000] * 50)
+    tokenizer.encode_all(texts)  # learns the words
+    tracemalloc.start()
+    try:
+        ids, _ = tokenizer.encode_all(texts)
+        assert tracemalloc.get_traced_memory()[1] < 14 * len(ids)
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_json()).count() == 0
 
