@@ -34,7 +34,7 @@ SMALL_SHARES = (1 / 16, 1 / 8)
 # Documents of one length that are ranked together.
 RANKED_TOGETHER = 100_000
 # Text tokenised at once, which bounds what a task holds beside the words it remembers.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from salecast.llm import tokens
 from salecast.llm.packing import pack_documents, plan_sequences
 from salecast.llm.tokens import WordTokenizer, tokenizer_json
 
@@ -59,6 +60,17 @@ def test_tokens_take_little_memory():
         tracemalloc.stop()
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 20)
+    tokenizer, plain = tokens.WordTokenizer(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    for batch in range(9):
+        texts = ["so often " + " often".join(f" rare{batch}x{n}" for n in range(15)), "so  often ", "", "often"]
+        ids, bounds = tokenizer.encode_all(pa.array(texts))
+        for text, a, b in zip(texts, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert tokenizer.numbers["often"] <= 1 and len(tokenizer.numbers) < 40
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_json()).count() == 0
 
