@@ -6,6 +6,12 @@ run out, and what to expect of items without any history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,10 @@ from salecast.operators.panel import PANEL_CTES
 # Two items belong together if both sell on at least one in so many of the month's shop-days.
 RARE_PAIR = 100
 PARTNERS = 10
+# Items of a month whose pairs are counted together, shop-days multiplied at a time, and items ranked at a time.
+BLOCK_ITEMS = 4000
+PLACES = 4096
+STRIP = 500
 # A gap is unusual if it is more than this many times as long as the pair's median gap.
 LONG_GAP = 5
 MIN_GAPS = 5
@@ -33,33 +43,79 @@ def _labelled(rows: DataFrame, item_labels: DataFrame) -> DataFrame:
             .withColumn("category", F.coalesce("category", F.lit("unknown"))))
 
 
+def _closest(together: np.ndarray, items: pa.Table, partners: pa.Table, shop_days: int) -> Iterator[pa.RecordBatch]:
+    """Each item's closest partners among these; ``together`` has a row per item, a column per partner."""
+    (ids, item_days), (partner_ids, days) = (
+        [t[c].to_numpy() for c in ("item_id", "item_days")] for t in (items, partners))
+    month = items["date_block_num"].to_numpy()
+    for start in range(0, len(ids), STRIP):
+        part = together[start:start + STRIP]
+        row, column = np.nonzero((part * RARE_PAIR >= shop_days) & (ids[start:start + STRIP, None] != partner_ids))
+        n = part[row, column].astype(np.int64)
+        order = np.lexsort((partner_ids[column], -n, -n / days[column], row))
+        row, column, n = row[order], column[order], n[order]
+        near = np.arange(len(row)) - np.searchsorted(row, row) < PARTNERS
+        row, column = row[near] + start, column[near]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (month[row], ids[row], partner_ids[column], np.full(len(row), shop_days),
+                                   item_days[row], days[column], n[near])],
+            names=["date_block_num", "item_id", "partner_id", "shop_days", "item_days", "partner_days", "together_days"])
+
+
+def _block_pairs(cell: pa.Table) -> pa.Table:
+    """The closest partners in each other's block for the items of one or two blocks of a month.
+
+    The days that items share are the product of two tables of zeros and ones, items by shop-days.
+    """
+    blocks = [cell.filter(pc.equal(cell["block"], cell[side][0])) for side in ("first", "second")]
+    places = [(np.repeat(np.arange(len(b)), pc.list_value_length(b["places"]).to_numpy()),
+               pc.list_flatten(b["places"]).to_numpy()) for b in blocks]
+    shop_days = cell["shop_days"][0].as_py()
+    together = np.zeros([len(b) for b in blocks], np.float32)  # exact, as counts are far below 2 ** 24
+    for start in range(0, shop_days, PLACES):
+        sold = []
+        for block, (item, place) in zip(blocks, places):
+            here = (place >= start) & (place < start + PLACES)
+            table = np.zeros((len(block), min(PLACES, shop_days - start)), np.float32)
+            table[item[here], place[here] - start] = 1
+            sold.append(table)
+        together += sold[0] @ sold[1].T
+    found = list(_closest(together, *blocks, shop_days))
+    if cell["first"][0] != cell["second"][0]:
+        found += _closest(together.T, *reversed(blocks), shop_days)
+    return pa.Table.from_batches(found)
+
+
 def basket_pairs(clean_remapped: DataFrame) -> DataFrame:
     """Per month and item the ten partners it sells with most beyond chance (lift).
 
     Items too rare to reach the threshold with anyone are dropped before items are
-    paired, and each pair is counted once, for both sides.  Pairs are added up where
-    they arise, so the shuffle carries pairs, not their shop-days.
+    paired.  The others are dealt to blocks, and a task counts all pairs of two blocks
+    at once.  It passes on the closest partners only, so the shuffles carry items
+    and their shop-days, never all pairs.
     """
     month, day = ["date_block_num"], ["date_block_num", "shop_id", "sale_date"]
     sold = clean_remapped.where("item_cnt_day > 0").select(*day, "item_id").distinct()
-    shop_days = sold.select(*day).distinct().groupBy(*month).agg(F.count(F.lit(1)).alias("shop_days"))
-    items = (sold.groupBy(*month, "item_id").agg(F.count(F.lit(1)).alias("item_days"))
+    days = sold.select(*day).distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy(*month).orderBy("shop_id", "sale_date")) - 1)
+    shop_days = days.groupBy(*month).agg(F.count(F.lit(1)).alias("shop_days"))
+    items = (sold.join(days, day, "left").groupBy(*month, "item_id")
+             .agg(F.count(F.lit(1)).alias("item_days"), F.collect_list("place").alias("places"))
              .join(F.broadcast(shop_days), month)  # one row per month
-             .where(F.col("item_days") * RARE_PAIR >= F.col("shop_days")))
-    frequent = sold.join(items.select(*month, "item_id"), [*month, "item_id"], "left_semi")
-    pairs = (frequent.join(frequent.withColumnRenamed("item_id", "partner_id"), day)
-             .where("item_id < partner_id")
-             .groupBy(*month, "item_id", "partner_id").agg(F.count(F.lit(1)).alias("together_days"))
-             .join(F.broadcast(shop_days), month)
-             .where(F.col("together_days") * RARE_PAIR >= F.col("shop_days")).drop("shop_days"))
-    both = pairs.unionByName(pairs.select(*month, F.col("partner_id").alias("item_id"),
-                                          F.col("item_id").alias("partner_id"), "together_days"))
-    partners = items.select(*month, F.col("item_id").alias("partner_id"), F.col("item_days").alias("partner_days"))
+             .where(F.col("item_days") * RARE_PAIR >= F.col("shop_days"))
+             .where(F.col("item_id").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
+    blocks = items.groupBy(*month).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    both = (items.join(F.broadcast(blocks), month)
+            .withColumn("block", F.pmod(F.xxhash64("item_id"), "blocks")).withColumn("other", other)
+            .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+            .drop("blocks", "other").groupBy(*month, "first", "second")
+            .applyInArrow(_block_pairs, "date_block_num int, item_id long, partner_id long, shop_days long, "
+                                        "item_days long, partner_days long, together_days long"))
     # For one item and month, lift grows with this share; equal fractions are equal doubles.
     share = F.col("together_days") / F.col("partner_days")
     best = Window.partitionBy(*month, "item_id").orderBy(share.desc(), F.desc("together_days"), "partner_id")
-    return (both.join(items, [*month, "item_id"]).join(partners, [*month, "partner_id"])
-            .withColumn("partner_rank", F.row_number().over(best)).where(F.col("partner_rank") <= PARTNERS)
+    return (both.withColumn("partner_rank", F.row_number().over(best)).where(F.col("partner_rank") <= PARTNERS)
             .select(*month, "item_id", "partner_id", "partner_rank", "shop_days", "item_days", "partner_days",
                     "together_days", (F.col("together_days") * F.col("shop_days")
                                       / (F.col("item_days") * F.col("partner_days"))).alias("lift")))

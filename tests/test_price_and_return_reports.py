@@ -1,10 +1,13 @@
 """Hand-made cases for price changes, return rates, holiday counts and approximate sizes."""
 
+import contextlib
 import datetime as dt
+import io
+import random
 
 from pyspark.sql import functions as F
 
-from salecast.operators import holidays, profiling
+from salecast.operators import demand, holidays, profiling
 from salecast.plans import jobs
 from support import data_dir
 
@@ -62,3 +65,31 @@ def test_approximate_figures_stay_close(spark):
     for r in jobs.approx_active_counts(spark, base).collect():
         assert abs(r.approx_items / exact[r.date_block_num].items - 1) < 0.05
         assert abs(r.approx_shops / exact[r.date_block_num].shops - 1) < 0.05
+
+
+def test_basket_pairs_of_many_blocks(spark, monkeypatch):
+    draw = random.Random(5)
+    baskets = {(month, shop, dt.date(2024, month + 1, day)): {int(draw.paretovariate(0.7)) for _ in range(12)}
+               for month in (0, 1) for shop in (1, 2, 3) for day in range(1, 9)}
+    sold = spark.createDataFrame(
+        [(*day, item, 1.0) for day, items in baskets.items() for item in items],
+        "date_block_num int, shop_id long, sale_date date, item_id long, item_cnt_day double")
+    for name, size in (("BLOCK_ITEMS", 9), ("PLACES", 5), ("STRIP", 4)):
+        monkeypatch.setattr(demand, name, size)
+    pairs = demand.basket_pairs(sold)
+    wanted = set()
+    for month in (0, 1):
+        days = [items for (m, _, _), items in baskets.items() if m == month]
+        count = {i: sum(i in d for d in days) for i in set().union(*days)}
+        for item in count:
+            together = {i: sum(item in d and i in d for d in days) for i in count if i != item}
+            near = sorted((i for i, n in together.items() if n),
+                          key=lambda i: (-together[i] / count[i], -together[i], i))[:10]
+            wanted |= {(month, item, i, rank, 24, count[item], count[i], together[i]) for rank, i in enumerate(near, 1)}
+    got = [tuple(r)[:8] for r in pairs.collect()]
+    assert len(got) == len(wanted) and set(got) == wanted
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pairs.explain()
+    # Pairs never come from joining the items of a shop-day.
+    assert "item_id#" not in "".join(line for line in plan.getvalue().splitlines() if "Join" in line)
