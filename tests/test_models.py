@@ -195,3 +195,19 @@ def test_encoding_puts_late_values_and_nulls_in_the_extra_index(spark):
     assert {got[1][0], got[2][0]} == {0, 1}
     assert got[3][0] == 2 and got[4][0] == 2
     assert got[1][1] == 0 and got[2][1] == 1 and got[3][1] == 1 and got[4][1] == 0
+
+
+def test_bin_borders_are_learnt_without_sending_rows_to_the_driver(spark):
+    names = [f"f{i}" for i in range(60)]
+    rows = spark.range(0, 40_000, 1, 8).select("id", *[
+        F.when(F.col("id") % 10 > 0, F.col("id") * (i + 1)).cast("double").alias(n) for i, n in enumerate(names)])
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "2m")
+    try:
+        bins = boosting.learn_bins(rows, ["id"], names, {}, border_rows=20_000)
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(20_000).select("f0", "f59").toPandas()
+    for name in chosen:
+        values = np.sort(chosen[name].dropna().to_numpy())
+        assert np.array_equal(bins.borders[name], values[(np.linspace(0, 1, 33)[1:-1] * (len(values) - 1)).astype(int)])
