@@ -12,6 +12,8 @@ that column named first in its schema and optionally dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -87,19 +89,22 @@ def import_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, Dat
 
 
 def column_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and characters of every column of every table."""
-    def of_column(name: str, field: StructField) -> Column:
-        value = F.col(f"`{field.name}`")
-        characters = (F.coalesce(F.sum(F.char_length(value)), F.lit(0)) if field.dataType == StringType()
-                      else F.lit(None))
-        return F.struct(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
-                        F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("nulls"),
-                        F.count_distinct(value).alias("distinct_values"),
-                        characters.cast("long").alias("characters"))
-
-    report = None
-    for name, table in tables.items():
-        part = table.agg(F.array(*[of_column(name, f) for f in table.schema]).alias("_c")).select(
-            F.inline("_c"))
-        report = part if report is None else report.unionByName(part)
-    return report
+    """Rows, nulls, distinct values and characters of every column of every table.
+
+    Each column is counted on its own, so a task holds single values, never rows of all columns.
+    """
+    def of_column(name: str, table: DataFrame, field: StructField) -> DataFrame:
+        value, n = F.col("value"), F.col("n")
+        counts = table.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+        def total(amount: Column) -> Column:
+            return F.coalesce(F.sum(amount), F.lit(0))
+
+        characters = total(F.char_length(value) * n) if field.dataType == StringType() else F.lit(None)
+        return counts.agg(total(n).alias("rows"), total(F.when(value.isNull(), n)).alias("nulls"),
+                          F.count(value).alias("distinct_values"), characters.cast("long").alias("characters")).select(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            "rows", "nulls", "distinct_values", "characters")
+
+    return reduce(DataFrame.unionByName, [of_column(name, table, field)
+                                          for name, table in tables.items() for field in table.schema])

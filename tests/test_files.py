@@ -53,3 +53,13 @@ def test_csv_with_a_value_of_the_wrong_type_is_refused(spark, scratch):
     files.write_csv(spark.createDataFrame([("x",)], "n string"), f"{scratch}/wrong")
     with pytest.raises(Exception, match="(?i)malformed"):
         files.read_csv(spark, f"{scratch}/wrong", StructType([StructField("n", LongType())])).collect()
+
+
+def test_report_counts_each_column_on_its_own(spark):
+    rows = [(1, "a"), (1, None), (None, "a"), (2, "bc"), (2, "")]
+    report = files.column_report({"t": spark.createDataFrame(rows, "n long, text string"),
+                                  "none": spark.createDataFrame([], "text string")})
+    assert [tuple(r) for r in report.collect()] == [
+        ("t", "n", 5, 1, 2, None), ("t", "text", 5, 1, 3, 4), ("none", "text", 0, 0, 0, 0)]
+    # An Expand would copy whole rows for every column and hold them in memory.
+    assert "Expand" not in report._jdf.queryExecution().toString()
