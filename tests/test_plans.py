@@ -125,3 +125,14 @@ def test_trends_and_unit_features_build_no_more_than_they_need(spark, monkeypatc
     monkeypatch.setattr(panel, "monthly_panel", unwanted)
     assert jobs.shop_revenue_trend(spark, base).columns[1] == "date_block_num"
     assert jobs.category_revenue_trend(spark, base).columns[1] == "date_block_num"
+
+
+def test_sums_of_lines_take_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_LINES", 500)
+    data = RetailData(spark, data_dir("sf0.001"))
+    lines = data.tables.sales.count()
+    assert data.line_histogram.rdd.getNumPartitions() == -(-lines // 500) > 8
+    whole = panel.line_histogram(data.clean_remapped)
+    counts = [*panel.KEYS, "item_cnt_day", "_w", "_price_n"]
+    assert data.line_histogram.select(counts).exceptAll(whole.select(counts)).isEmpty()
+    assert data.line_histogram.count() == whole.count()
