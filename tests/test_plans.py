@@ -4,7 +4,7 @@ column pruning at the scan, one exchange for the pair and item windows."""
 import contextlib
 import io
 
-from salecast.operators import panel
+from salecast.operators import cleaning, panel
 from salecast.plans import jobs
 from salecast.plans.retail import RetailData
 from salecast.sources.tables import RetailTables
@@ -136,3 +136,10 @@ def test_sums_of_lines_take_more_tasks_for_more_lines(spark, monkeypatch):
     counts = [*panel.KEYS, "item_cnt_day", "_w", "_price_n"]
     assert data.line_histogram.select(counts).exceptAll(whole.select(counts)).isEmpty()
     assert data.line_histogram.count() == whole.count()
+
+
+def test_dates_are_parsed_after_the_tests_of_numbers(spark):
+    clean, _ = cleaning.clean_sales(RetailTables(spark, data_dir("sf0.001")).sales)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+    assert filters and all(line.index("item_price") < line.index("RLIKE") for line in filters)
